@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches
+from tripwise.plans import backfill, batches, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -41,6 +41,34 @@ QUERIES = {
                 "sample_weather_days",
             ),
         ),
+        (
+            reports,
+            (
+                "delay_category_mix",
+                "transport_type_performance",
+                "daily_service_summary",
+                "monthly_passenger_trend",
+                "route_month_trend",
+                "route_delay_ranking",
+                "busiest_departure_stations",
+                "station_pair_flows",
+                "hour_of_week_profile",
+                "on_time_rate_by_route",
+                "weather_delay_impact",
+                "delay_percentiles_by_route",
+                "overnight_arrivals",
+                "short_turnaround_trips",
+                "night_service_trips",
+                "route_headway_gaps",
+                "rolling_7day_route_delay",
+                "cumulative_passengers_ytd",
+                "route_rank_monthly",
+                "peak_hour_stability",
+                "station_delay_hotspots",
+                "route_running_times",
+                "weather_kind_impact",
+            ),
+        ),
     )
     for name in names
 }
