@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, reports
+from tripwise.plans import backfill, batches, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -69,6 +69,23 @@ QUERIES = {
                 "weather_kind_impact",
             ),
         ),
+        (
+            quality,
+            (
+                "quarantine_invalid_trips",
+                "dedupe_raw_trips",
+                "duplicate_row_report",
+                "late_record_report",
+                "clock_parse_audit",
+                "monthly_raw_split",
+                "clean_transport",
+                "standardize_text_values",
+                "approx_delay_quantiles",
+                "approx_distinct_od_pairs",
+                "sampled_route_stats",
+                "heavy_hitter_od_pairs",
+            ),
+        ),
     )
     for name in names
 }
