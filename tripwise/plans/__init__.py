@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, quality, reports
+from tripwise.plans import backfill, batches, generate, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -86,6 +86,7 @@ QUERIES = {
                 "heavy_hitter_od_pairs",
             ),
         ),
+        (generate, ("generate_trips", "generate_monthly_raw_files", "apply_disruptions")),
     )
     for name in names
 }
