@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, generate, quality, reports
+from tripwise.plans import backfill, batches, generate, network, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -87,6 +87,7 @@ QUERIES = {
             ),
         ),
         (generate, ("generate_trips", "generate_monthly_raw_files", "apply_disruptions")),
+        (network, ("station_components", "station_rank", "station_hops_from_hub")),
     )
     for name in names
 }
