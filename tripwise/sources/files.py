@@ -137,6 +137,16 @@ class TableZone:
         return self.trips
 
 
+def exact_csv(writer, null_value: str | None = None):
+    """CSV writer options that keep text exactly: a header, and no trimming of surrounding spaces.
+
+    With ``null_value`` (for example ``\\N``) nulls are written as that marker, so
+    a reader given the same marker tells a null from an empty string.
+    """
+    writer = writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return writer.option("nullValue", null_value) if null_value is not None else writer
+
+
 def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "batch") -> None:
     """Writes ``df`` partitioned by batch, replacing only the batches present in ``df``.
 
@@ -150,7 +160,7 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
         .format(fmt)
     )
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = exact_csv(writer)
     writer.save(path)
 
 
