@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, generate, network, quality, reports
+from tripwise.plans import backfill, batches, generate, models, network, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -88,6 +88,16 @@ QUERIES = {
         ),
         (generate, ("generate_trips", "generate_monthly_raw_files", "apply_disruptions")),
         (network, ("station_components", "station_rank", "station_hops_from_hub")),
+        (
+            models,
+            (
+                "delay_category_classifier",
+                "delay_minutes_regression",
+                "passenger_demand_forecast",
+                "station_profile_clusters",
+                "anomalous_trip_scores",
+            ),
+        ),
     )
     for name in names
 }
