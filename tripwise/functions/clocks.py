@@ -29,10 +29,15 @@ def is_valid_clock(c: Column | str, pattern: str = CLOCK_PATTERN) -> Column:
 
 
 def clock_minutes(c: Column | str, pattern: str = CLOCK_PATTERN) -> Column:
-    """Hours * 60 + minutes of a valid clock, without wrapping; null if null or unreadable."""
+    """Hours * 60 + minutes of a valid clock, without wrapping; null if null or unreadable.
+
+    One regular-expression test validates the text; the numbers are then cut
+    out by position (hours before the colon, minutes in the last two
+    characters), which is cheaper than extracting regex groups.
+    """
     s = _col(c)
-    hours = F.regexp_extract(s, pattern, 1).cast("int")
-    minutes = F.regexp_extract(s, pattern, 2).cast("int")
+    hours = F.substring_index(s, ":", 1).cast("int")
+    minutes = F.substring(s, -2, 2).cast("int")
     return F.when(s.rlike(pattern), hours * 60 + minutes)
 
 
