@@ -413,3 +413,21 @@ def weather_kind_impact(trips: DataFrame, weather: DataFrame) -> DataFrame:
             F.try_divide(F.sum("_long").cast("double"), F.sum("_d_n")).alias("long_delay_share"),
         )
     )
+
+
+def batch_route_delay_share(trips: DataFrame) -> DataFrame:
+    """Per batch and route: delay minutes and their share of all the batch's delay minutes.
+
+    Early arrivals (negative delays) count as zero minutes of delay.  Shows
+    which routes make up a month's lateness, not just which are late on average.
+    """
+    per_route = (
+        trips.filter(F.col("Route").isNotNull())
+        .groupBy("batch", "Route")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.coalesce(F.sum(F.greatest(F.col("Delay"), F.lit(0)).cast("long")), F.lit(0)).cast("long").alias("delay_minutes"),
+        )
+    )
+    batch = Window.partitionBy("batch")
+    return per_route.withColumn("delay_share", _share(F.col("delay_minutes"), F.sum("delay_minutes").over(batch)))

@@ -67,6 +67,7 @@ QUERIES = {
                 "station_delay_hotspots",
                 "route_running_times",
                 "weather_kind_impact",
+                "batch_route_delay_share",
             ),
         ),
         (

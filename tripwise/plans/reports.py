@@ -122,3 +122,8 @@ def route_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_kind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay on disruption days by kind of weather, against days without any report."""
     return r.weather_kind_impact(trips(spark, data_dir), weather_days(spark, data_dir))
+
+
+def batch_route_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and route: delay minutes and their share of the batch's delay minutes."""
+    return r.batch_route_delay_share(trips(spark, data_dir))

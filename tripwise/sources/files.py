@@ -164,9 +164,16 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
     writer.save(path)
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", batches: Sequence[str] | None = None) -> DataFrame:
-    """A batch-partitioned output; ``batches`` prunes partitions at planning time."""
+def read_batches(
+    spark: SparkSession, path: str, fmt: str = "parquet", batches: Sequence[str] | None = None, schema=None
+) -> DataFrame:
+    """A batch-partitioned output; ``batches`` prunes partitions at planning time.
+
+    With ``schema`` given, an output that has no rows yet reads as empty.
+    """
     reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", True)
     df = reader.load(path)
