@@ -69,7 +69,7 @@ def normalize_clock(c: Column | str, mode: str = "corrected") -> Column:
     ``corrected``: a valid clock becomes its minute count modulo 1440 as ``HH:mm``
     (``25:05`` gives ``01:05``); unreadable or null text is kept as it was.
     ``as_coded``: a leading ``24:`` or ``25:`` is replaced by ``00:`` and all other
-    text is kept, which is how the original job rewrote arrivals.
+    text is kept, which is how the legacy job rewrote arrivals.
     """
     s = _col(c)
     if mode == "as_coded":

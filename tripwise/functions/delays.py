@@ -13,7 +13,7 @@ CATEGORIES = (ON_TIME, SHORT_DELAY, MEDIUM_DELAY, LONG_DELAY)
 def delay_category(c: Column | str, mode: str = "corrected") -> Column:
     """<= 0 On Time, <= 10 Short Delay, <= 20 Medium Delay, above Long Delay.
 
-    A null delay has no category in ``corrected`` mode; the original job's chain of
+    A null delay has no category in ``corrected`` mode; the legacy job's chain of
     ``when`` calls fell through to ``Long Delay`` for it, which ``as_coded`` keeps.
     """
     d = F.col(c) if isinstance(c, str) else c

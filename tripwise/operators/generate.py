@@ -16,7 +16,7 @@ from tripwise.functions.clocks import add_minutes, clock_minutes, format_clock
 from tripwise.functions.calendar import month_key
 from tripwise.schema import TRIP_COLUMNS
 
-# Vocabulary and rates of the generated trips, as the original generator drew them.
+# Vocabulary and rates of the generated trips, as the legacy generator drew them.
 TRANSPORT_TYPES = ["Bus", "Train", "Tram", "Metro"]
 ROUTES = [f"Route_{i}" for i in range(1, 11)]
 STATIONS = [f"Station_{i}" for i in range(1, 21)]

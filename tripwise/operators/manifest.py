@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.batches import batch_key, file_month, file_stem, is_data_file
 from tripwise.functions.calendar import day_of_week, month_key
 
-# Messages the incremental run reports, as the original job worded them.
+# Messages the incremental run reports, as the legacy job worded them.
 UP_TO_DATE_MESSAGE = "All raw data are transformed, You are up to date !"
 DONE_MESSAGE_PREFIX = "Transformation done for : "
 
