@@ -23,9 +23,7 @@ from tripwise.session import checkpoint_root
 DAMPING = 0.85
 MAX_ROUNDS = 100
 STEPS_PER_ROUND = 4
-PAGERANK_STEPS_PER_ROUND = 20
-# Name of the extra node that gathers the rank of dangling stations.
-_SINK = "\u0000dangling"
+PAGERANK_STEPS_PER_ROUND = 25
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -110,14 +108,16 @@ def hops_from(trips: DataFrame, hub: str) -> DataFrame:
     return dist.filter(F.col("hops").isNotNull()).select("station", F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> DataFrame:
+def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
     """PageRank of every station over trip-weighted directed pairs (loops dropped), ranks summing to 1.
 
     Dangling stations (no trips to another station) spread their rank evenly
-    over all stations.  Their rank is gathered in an extra sink node whose
-    value feeds every station one step later, so each step stays a single
-    join and aggregate; the fixed point is the standard PageRank vector.
-    Iterates until the L1 change over a round falls below ``tol``.
+    over all stations.  Because that is the same distribution as the random
+    jump, the PageRank vector is exactly proportional to the solution of
+    ``x = (1 - d) / N + d * P^T x`` in which dangling stations pass nothing on;
+    that system is iterated (each step one join and one aggregate, contracting
+    by ``d``) and normalised to sum 1 at the end.  Iterates until the L1 change
+    over a round falls below ``tol``.
     """
     nodes = _checkpointed(stations(trips))
     n = nodes.count()
@@ -125,32 +125,26 @@ def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> D
         return nodes.withColumn("rank", F.lit(0.0))
     edges = weighted_edges(trips, drop_loops=True)
     out_weight = edges.groupBy("src").agg(F.sum("trips").alias("out_trips"))
-    moves = edges.join(out_weight, "src").select("src", "dst", (damping * F.col("trips") / F.col("out_trips")).alias("coef"))
-    dangling = nodes.join(out_weight.withColumnRenamed("src", "station"), "station", "left_anti")
-    to_sink = dangling.select(F.col("station").alias("src"), F.lit(_SINK).alias("dst"), F.lit(1.0).alias("coef"))
-    from_sink = nodes.select(F.lit(_SINK).alias("src"), F.col("station").alias("dst"), F.lit(damping / n).alias("coef"))
-    coefs = _checkpointed(moves.unionByName(to_sink).unionByName(from_sink))
-    base = (1.0 - damping) / n
-    teleport = nodes.select("station", F.lit(base).alias("rank")).union(
-        nodes.sparkSession.range(1).select(F.lit(_SINK).alias("station"), F.lit(0.0).alias("rank"))
+    coefs = _checkpointed(
+        edges.join(out_weight, "src").select("src", "dst", (damping * F.col("trips") / F.col("out_trips")).alias("coef"))
     )
-    start_sink = dangling.agg(F.lit(_SINK).alias("station"), (F.count(F.lit(1)) / F.lit(float(n))).alias("rank"))
-    current = _checkpointed(nodes.select("station", F.lit(1.0 / n).alias("rank")).unionByName(start_sink))
+    teleport = nodes.select("station", F.lit((1.0 - damping) / n).alias("x"))
+    current = _checkpointed(nodes.select("station", F.lit(1.0 / n).alias("x")))
     for _ in range(MAX_ROUNDS):
         nxt = current
         for _ in range(PAGERANK_STEPS_PER_ROUND):
-            flow = (
-                coefs.join(nxt.withColumnRenamed("station", "src"), "src")
-                .select(F.col("dst").alias("station"), (F.col("coef") * F.col("rank")).alias("rank"))
+            flow = coefs.join(nxt.withColumnRenamed("station", "src"), "src").select(
+                F.col("dst").alias("station"), (F.col("coef") * F.col("x")).alias("x")
             )
-            nxt = flow.unionByName(teleport).groupBy("station").agg(F.sum("rank").alias("rank"))
+            nxt = flow.unionByName(teleport).groupBy("station").agg(F.sum("x").alias("x"))
         nxt = _checkpointed(nxt)
         delta = (
-            nxt.join(current.withColumnRenamed("rank", "_before"), "station", "full")
-            .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_before", F.lit(0.0)))))
+            nxt.join(current.withColumnRenamed("x", "_before"), "station")
+            .agg(F.sum(F.abs(F.col("x") - F.col("_before"))))
             .first()[0]
         )
         current = nxt
         if delta < tol:
             break
-    return current.filter(F.col("station") != _SINK)
+    total = current.agg(F.sum("x")).first()[0]
+    return current.select("station", (F.col("x") / F.lit(total)).alias("rank"))
