@@ -57,3 +57,16 @@ def test_disruption_days(spark):
     )
     assert 0 < rerouted.count() < 0.2 * 60 * 32
     assert rerouted.filter(~F.col("disrupted")).count() == 0
+
+
+def test_slots_from_counts_split_busy_days(spark):
+    days = spark.createDataFrame(
+        [(datetime.date(2021, 1, 1), 7), (datetime.date(2021, 1, 2), 0), (datetime.date(2021, 1, 3), 23)], "Date date, trips int"
+    )
+    slots = g.slots_from_counts(days, chunk=5).collect()
+    per_day = {}
+    for r in slots:
+        per_day.setdefault(r["Date"], []).append(r["slot"])
+    assert sorted(per_day[datetime.date(2021, 1, 1)]) == list(range(7))
+    assert sorted(per_day[datetime.date(2021, 1, 3)]) == list(range(23))
+    assert datetime.date(2021, 1, 2) not in per_day

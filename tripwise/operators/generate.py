@@ -33,6 +33,8 @@ WEATHER_REROUTE_RATE = 0.10
 PASSENGERS = (1, 100)
 WEATHER_DAYS_PER_MONTH = 5
 
+# Slots generated by one task row when days carry their own trip counts.
+SLOTS_PER_CHUNK = 50_000
 # Largest list of disruption days joined by broadcast; longer lists use a shuffle join.
 MAX_BROADCAST_DAYS = 1_000_000
 # Largest route vocabulary a reroute draws from.
@@ -76,16 +78,21 @@ def trip_slots(spark: SparkSession, start: str, end: str, per_day: int = TRIPS_P
     )
 
 
-def slots_from_counts(days: DataFrame, count_col: str = "trips", partitions: int | None = None) -> DataFrame:
+def slots_from_counts(days: DataFrame, count_col: str = "trips", chunk: int = SLOTS_PER_CHUNK) -> DataFrame:
     """Slots 0..n-1 for each day, from a table of days and trip counts.
 
-    Days are spread over tasks before the slots are exploded, so no single task
-    generates the whole calendar.
+    Each day is first cut into chunks of at most ``chunk`` slots and the chunks
+    are spread over tasks, so a busy day is generated by many tasks rather
+    than one.
     """
-    spread = days.repartition(partitions, "Date") if partitions else days.repartition("Date")
-    return spread.filter(F.col(count_col) > 0).select(
-        "Date", F.explode(F.sequence(F.lit(0), F.col(count_col).cast("int") - 1)).alias("slot")
+    n = F.col(count_col).cast("long")
+    chunks = days.filter(n > 0).select(
+        "Date", n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))).alias("_chunk")
     )
+    spread = chunks.repartition("Date", "_chunk")
+    first = F.col("_chunk") * chunk
+    last = F.least(first + chunk, F.col("_n")) - 1
+    return spread.select("Date", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("slot"))
 
 
 def generate_trips(slots: DataFrame, seed: int = 42) -> DataFrame:
