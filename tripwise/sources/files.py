@@ -193,3 +193,13 @@ def batch_of_path(path_col="_metadata.file_path"):
     p = F.col(path_col) if isinstance(path_col, str) else path_col
     folder = F.regexp_extract(p, r"/batch=([^/]+)/[^/]*$", 1)
     return F.when(folder != "", F.try_url_decode(folder)).otherwise(batch_key(base_name(p)))
+
+
+def file_manifest(spark: SparkSession, zone_root: str) -> DataFrame:
+    """The entries of a raw zone folder as a table (see :meth:`CsvZone.listing`)."""
+    return CsvZone(spark, zone_root).listing()
+
+
+def csv_batch_sink(df: DataFrame, path: str) -> None:
+    """Writes one CSV result per batch with a header, replacing earlier results of the same batches."""
+    write_batches(df, path, "csv")
