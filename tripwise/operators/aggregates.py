@@ -39,8 +39,10 @@ def peak_hours(df: DataFrame, by: Sequence[str] = ("batch",), mode: str = "corre
     are summed over those (small) hourly rows with a window, instead of a second
     pass over the trips.
     """
+    if not by:
+        return peak_hours_global(df, mode)
     hourly = hourly_passengers(df, by, mode)
-    scope = Window.partitionBy(*by) if by else Window.partitionBy()
+    scope = Window.partitionBy(*by)
     overall = F.try_divide(F.sum("p_sum").over(scope), F.sum("p_n").over(scope))
     return hourly.select(
         *by,
@@ -53,17 +55,13 @@ def peak_hours(df: DataFrame, by: Sequence[str] = ("batch",), mode: str = "corre
 def peak_hours_global(df: DataFrame, mode: str = "corrected") -> DataFrame:
     """Peak hours over the whole table, comparing each hour to the overall mean.
 
-    The overall mean is a scalar subquery over the hourly sums, so no window
-    gathers the table into one partition.
+    The trips are scanned once: the overall mean is summed from the hourly
+    sums and counts, which are at most 25 rows (24 hours and the unreadable
+    clocks), so gathering them for the total costs nothing.
     """
     hourly = hourly_passengers(df, (), mode)
-    totals = hourly.agg(F.try_divide(F.sum("p_sum"), F.sum("p_n")).alias("m"))
-    out = hourly.select(
-        "DepartureHour",
-        "AvgPassengers",
-        (F.col("AvgPassengers") >= totals.scalar()).alias("Peak_hour"),
-    )
-    return out
+    overall = F.try_divide(F.sum("p_sum").over(Window.partitionBy()), F.sum("p_n").over(Window.partitionBy()))
+    return hourly.select("DepartureHour", "AvgPassengers", (F.col("AvgPassengers") >= overall).alias("Peak_hour"))
 
 
 def route_stats(df: DataFrame, by: Sequence[str] = ("batch",), mode: str = "corrected") -> DataFrame:

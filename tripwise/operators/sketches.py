@@ -48,10 +48,11 @@ def heavy_hitter_od_pairs(trips: DataFrame, share: float = 0.001) -> DataFrame:
     """Station pairs carrying more than ``share`` of all trips with both stations, with their counts.
 
     Pair counts are combined map-side, so the shuffle carries one partial
-    count per pair and partition; the total is a scalar subquery.  The counts
+    count per pair and partition; the total is a scalar subquery over the
+    pair counts, which reuses their shuffle instead of scanning the trips again.  The counts
     reported are exact, which is within any error bound an estimate allows.
     """
     kept = trips.filter(F.col("DepartureStation").isNotNull() & F.col("ArrivalStation").isNotNull())
     pairs = kept.groupBy("DepartureStation", "ArrivalStation").agg(F.count(F.lit(1)).alias("est_trips"))
-    total = kept.agg(F.count(F.lit(1))).scalar()
+    total = pairs.agg(F.sum("est_trips")).scalar()
     return pairs.filter(F.col("est_trips") > total * F.lit(share))
