@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from tripwise.functions.batches import BATCH_PREFIX, batch_key, file_month, is_data_file
 from tripwise.functions.clocks import clock_minutes, is_valid_clock
-from tripwise.schema import TRIP_COLUMNS
+from tripwise.operators.enrich import enrich_trips
+from tripwise.schema import TRANSPORT_COLUMNS, TRIP_COLUMNS
 
 # The transport types a valid row may carry, spelt exactly.
 TRANSPORT_TYPES = ("Bus", "Tram", "Metro", "Train")
@@ -173,3 +174,12 @@ def standardize_text_values(records: DataFrame) -> DataFrame:
 def data_file_trips(records: DataFrame) -> DataFrame:
     """Lines of ``.csv`` files with their batch key."""
     return records.filter(is_data_file("source_file")).withColumn("batch", batch_key("source_file"))
+
+
+def clean_transport(trips: DataFrame) -> DataFrame:
+    """Enriched trips over validated, deduplicated trips, each under the smallest batch of its copies.
+
+    Each distinct trip is judged by the rules against the file of that smallest batch.
+    """
+    valid = validate(dedupe(trips), "first_source").filter(F.col("valid"))
+    return enrich_trips(valid, "corrected").select(*TRANSPORT_COLUMNS)

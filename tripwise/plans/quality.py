@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwise.operators import quality as q
 from tripwise.operators import sketches as s
-from tripwise.operators.enrich import enrich_trips
-from tripwise.schema import TRANSPORT_COLUMNS, TRIP_COLUMNS
+from tripwise.schema import TRIP_COLUMNS
 from tripwise.sources.tables import trip_records, trips
 
 
@@ -44,9 +42,7 @@ def monthly_raw_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched trip table over validated, deduplicated trips: the table analysts should query."""
-    distinct = q.dedupe(trips(spark, data_dir))
-    valid = q.validate(distinct, "first_source").filter(F.col("valid"))
-    return enrich_trips(valid, "corrected").select(*TRANSPORT_COLUMNS)
+    return q.clean_transport(trips(spark, data_dir))
 
 
 def standardize_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
