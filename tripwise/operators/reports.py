@@ -431,3 +431,36 @@ def batch_route_delay_share(trips: DataFrame) -> DataFrame:
     )
     batch = Window.partitionBy("batch")
     return per_route.withColumn("delay_share", _share(F.col("delay_minutes"), F.sum("delay_minutes").over(batch)))
+
+
+# Largest table of per-group statistics joined back to trips by broadcast.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def route_reliability(trips: DataFrame, tolerance: int = 5) -> DataFrame:
+    """Per route and service month: share of trips whose running time is within ``tolerance`` minutes
+    of the median running time of their route and departure hour.
+
+    Running time is the duration without the delay.  Medians are exact
+    nearest-rank medians from (route, hour, minutes) counts; the median table
+    has one row per route and hour and is broadcast only after its size is
+    checked, so a busy route's trips never meet in one join task.
+    """
+    timed = trips.select(
+        "Route",
+        "Date",
+        clock_hour("DepartureTime").alias("DepartureHour"),
+        (trip_duration("DepartureTime", "ArrivalTime") - F.col("Delay")).alias("running"),
+    ).filter(F.col("Route").isNotNull() & F.col("Date").isNotNull() & F.col("running").isNotNull())
+    medians = nearest_rank_percentiles(timed, ["Route", "DepartureHour"], "running", {"median": 50}).select(
+        "Route", "DepartureHour", "median"
+    )
+    n = medians.count()
+    right = F.broadcast(medians) if n <= MAX_BROADCAST_ROWS else medians
+    joined = timed.join(right, ["Route", "DepartureHour"])
+    reliable = F.abs(F.col("running") - F.col("median")) <= tolerance
+    return (
+        joined.groupBy("Route", month_key("Date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.count(F.when(reliable, 1)).alias("reliable"))
+        .withColumn("reliable_share", _share(F.col("reliable"), F.col("trips")))
+    )

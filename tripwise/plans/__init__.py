@@ -68,6 +68,7 @@ QUERIES = {
                 "route_running_times",
                 "weather_kind_impact",
                 "batch_route_delay_share",
+                "route_reliability_index",
             ),
         ),
         (

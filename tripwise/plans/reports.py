@@ -127,3 +127,8 @@ def weather_kind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_route_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch and route: delay minutes and their share of the batch's delay minutes."""
     return r.batch_route_delay_share(trips(spark, data_dir))
+
+
+def route_reliability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and month: share of trips running within 5 minutes of their route-hour median running time."""
+    return r.route_reliability(trips(spark, data_dir), 5)
