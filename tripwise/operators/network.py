@@ -23,7 +23,7 @@ from tripwise.session import checkpoint_root
 DAMPING = 0.85
 MAX_ROUNDS = 100
 STEPS_PER_ROUND = 4
-PAGERANK_STEPS_PER_ROUND = 25
+PAGERANK_STEPS_PER_ROUND = 6
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -108,16 +108,45 @@ def hops_from(trips: DataFrame, hub: str) -> DataFrame:
     return dist.filter(F.col("hops").isNotNull()).select("station", F.col("hops").cast("int").alias("hops"))
 
 
-def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
+def _pagerank_step(coefs: DataFrame, teleport: DataFrame, x: DataFrame) -> DataFrame:
+    """One application of ``x -> (1 - d) / N + d * P^T x``: a join and one aggregate."""
+    flow = coefs.join(x.withColumnRenamed("station", "src"), "src").select(
+        F.col("dst").alias("station"), (F.col("coef") * F.col("x")).alias("x")
+    )
+    return flow.unionByName(teleport).groupBy("station").agg(F.sum("x").alias("x"))
+
+
+def _l1_change(a: DataFrame, b: DataFrame) -> float:
+    return a.join(b.withColumnRenamed("x", "_b"), "station").agg(F.sum(F.abs(F.col("x") - F.col("_b")))).first()[0]
+
+
+def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
+    """Componentwise Aitken extrapolation of three successive iterates (falls back to ``x2``)."""
+    j = x0.join(x1.withColumnRenamed("x", "x1"), "station").join(x2.withColumnRenamed("x", "x2"), "station")
+    d1 = F.col("x1") - F.col("x")
+    d2 = F.col("x2") - F.col("x1")
+    den = d2 - d1
+    y = F.col("x2") - d2 * d2 / den
+    safe = (F.abs(den) > F.lit(1e-300)) & (y > 0)
+    return j.select("station", F.when(safe, y).otherwise(F.col("x2")).alias("x"))
+
+
+def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-11) -> DataFrame:
     """PageRank of every station over trip-weighted directed pairs (loops dropped), ranks summing to 1.
 
     Dangling stations (no trips to another station) spread their rank evenly
     over all stations.  Because that is the same distribution as the random
     jump, the PageRank vector is exactly proportional to the solution of
     ``x = (1 - d) / N + d * P^T x`` in which dangling stations pass nothing on;
-    that system is iterated (each step one join and one aggregate, contracting
-    by ``d``) and normalised to sum 1 at the end.  Iterates until the L1 change
-    over a round falls below ``tol``.
+    that system is iterated (each step one join and one aggregate) and
+    normalised to sum 1 at the end.
+
+    The iteration's error shrinks by ``d`` per step along its slowest mode, so
+    at the end of each round three successive iterates are extrapolated
+    (Aitken, per station).  The extrapolated vector is kept only when its own
+    one-step change is smaller than that of the plain iterate, and the loop
+    stops once a one-step L1 change falls below ``tol``, so the answer never
+    rests on the extrapolation being right.
     """
     nodes = _checkpointed(stations(trips))
     n = nodes.count()
@@ -133,18 +162,19 @@ def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-10) ->
     for _ in range(MAX_ROUNDS):
         nxt = current
         for _ in range(PAGERANK_STEPS_PER_ROUND):
-            flow = coefs.join(nxt.withColumnRenamed("station", "src"), "src").select(
-                F.col("dst").alias("station"), (F.col("coef") * F.col("x")).alias("x")
-            )
-            nxt = flow.unionByName(teleport).groupBy("station").agg(F.sum("x").alias("x"))
-        nxt = _checkpointed(nxt)
-        delta = (
-            nxt.join(current.withColumnRenamed("x", "_before"), "station")
-            .agg(F.sum(F.abs(F.col("x") - F.col("_before"))))
-            .first()[0]
-        )
-        current = nxt
-        if delta < tol:
+            nxt = _pagerank_step(coefs, teleport, nxt)
+        x0 = _checkpointed(nxt)
+        x1 = _checkpointed(_pagerank_step(coefs, teleport, x0))
+        x2 = _checkpointed(_pagerank_step(coefs, teleport, x1))
+        plain = _l1_change(x2, x1)
+        if plain < tol:
+            current = x2
+            break
+        y = _checkpointed(_aitken(x0, x1, x2))
+        ty = _checkpointed(_pagerank_step(coefs, teleport, y))
+        jumped = _l1_change(ty, y)
+        current = ty if jumped < plain else x2
+        if min(jumped, plain) < tol:
             break
     total = current.agg(F.sum("x")).first()[0]
     return current.select("station", (F.col("x") / F.lit(total)).alias("rank"))
