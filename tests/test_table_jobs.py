@@ -8,7 +8,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tripwise.jobs.tables import backfill, write_clean_transport, write_deduplicated, write_quarantine
-from tripwise.schema import RAW_SCHEMA
 from tripwise.sources.files import read_batches
 from tripwise.sources.tables import trip_records, trips
 
