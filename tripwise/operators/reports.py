@@ -441,26 +441,33 @@ def route_reliability(trips: DataFrame, tolerance: int = 5) -> DataFrame:
     """Per route and service month: share of trips whose running time is within ``tolerance`` minutes
     of the median running time of their route and departure hour.
 
-    Running time is the duration without the delay.  Medians are exact
-    nearest-rank medians from (route, hour, minutes) counts; the median table
-    has one row per route and hour and is broadcast only after its size is
-    checked, so a busy route's trips never meet in one join task.
+    Running time is the duration without the delay.  Trips are first counted
+    per (route, hour, month, running minutes); the exact nearest-rank medians
+    come from those counts summed over months, and the counts, not the trips,
+    are joined to the medians.  The median table has one row per route and
+    hour and is broadcast only after its size is checked.
     """
     timed = trips.select(
         "Route",
-        "Date",
+        month_key("Date").alias("month"),
         clock_hour("DepartureTime").alias("DepartureHour"),
         (trip_duration("DepartureTime", "ArrivalTime") - F.col("Delay")).alias("running"),
-    ).filter(F.col("Route").isNotNull() & F.col("Date").isNotNull() & F.col("running").isNotNull())
-    medians = nearest_rank_percentiles(timed, ["Route", "DepartureHour"], "running", {"median": 50}).select(
-        "Route", "DepartureHour", "median"
+    ).filter(F.col("Route").isNotNull() & F.col("month").isNotNull() & F.col("running").isNotNull())
+    counts = timed.groupBy("Route", "DepartureHour", "month", "running").agg(F.count(F.lit(1)).alias("_c"))
+    per_value = counts.groupBy("Route", "DepartureHour", "running").agg(F.sum("_c").alias("_c"))
+    w = Window.partitionBy("Route", "DepartureHour").orderBy("running").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_value.withColumn("_cum", F.sum("_c").over(w)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy("Route", "DepartureHour"))
+    )
+    medians = ranked.groupBy("Route", "DepartureHour").agg(
+        F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * 50, F.col("running"))).alias("median")
     )
     n = medians.count()
     right = F.broadcast(medians) if n <= MAX_BROADCAST_ROWS else medians
-    joined = timed.join(right, ["Route", "DepartureHour"])
+    joined = counts.join(right, ["Route", "DepartureHour"])
     reliable = F.abs(F.col("running") - F.col("median")) <= tolerance
     return (
-        joined.groupBy("Route", month_key("Date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.count(F.when(reliable, 1)).alias("reliable"))
+        joined.groupBy("Route", "month")
+        .agg(F.sum("_c").alias("trips"), F.coalesce(F.sum(F.when(reliable, F.col("_c"))), F.lit(0)).cast("long").alias("reliable"))
         .withColumn("reliable_share", _share(F.col("reliable"), F.col("trips")))
     )
