@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tripwise.functions.delays import delay_category
+from tripwise.operators.models import cluster_profiles, hourly_boarding_profiles, linear_trend_forecast
 from tripwise.plans import QUERIES
 from tripwise.plans import models
 from tripwise.sources.tables import trips
@@ -60,3 +64,32 @@ def test_forecast_clusters_and_scores_shape(spark, sf001):
     assert scores.filter(F.col("score") < 0).count() == 0
     spread = scores.groupBy("Route", "DepartureHour").agg(F.avg("z_delay").alias("m")).filter(F.abs("m") > 1e-6)
     assert spread.count() == 0
+
+
+def test_trend_forecast_matches_least_squares(spark):
+    # Made-up monthly totals: a steady route, a growing route and a one-month route.
+    rows = [("A", datetime.date(2023, m, 1), 100) for m in range(1, 13)]
+    rows += [("B", datetime.date(2023, m, 1), 10 * m + (3 if m % 2 else -3)) for m in range(1, 13)]
+    rows += [("C", datetime.date(2023, 5, 1), 42)]
+    monthly = spark.createDataFrame(rows, "Route string, month_start date, passengers bigint")
+    got = {(r["Route"], r["horizon"]): r for r in linear_trend_forecast(monthly, horizon=3).collect()}
+    t = np.arange(1, 13, dtype=float)
+    slope, intercept = np.polyfit(t, [10 * m + (3 if m % 2 else -3) for m in range(1, 13)], 1)
+    for h in (1, 2, 3):
+        assert got[("B", h)]["forecast_passengers"] == pytest.approx(intercept + slope * (12 + h), rel=1e-9)
+        assert got[("A", h)]["forecast_passengers"] == pytest.approx(100.0)
+        assert got[("C", h)]["forecast_passengers"] == pytest.approx(42.0)
+    assert [got[("B", h)]["month"] for h in (1, 2, 3)] == ["2024_01", "2024_02", "2024_03"]
+
+
+def test_clusters_are_a_kmeans_fixed_point(spark, sf001):
+    profiles = hourly_boarding_profiles(trips(spark, sf001)).toPandas()
+    clusters = cluster_profiles(spark.createDataFrame(profiles), k=5).toPandas()
+    merged = profiles.merge(clusters[["station", "cluster"]], on="station")
+    cols = [f"h{h}" for h in range(24)]
+    points = merged[cols].to_numpy()
+    centres = {c: points[merged["cluster"].to_numpy() == c].mean(axis=0) for c in sorted(merged["cluster"].unique())}
+    labels = list(centres)
+    dist = np.stack([((points - centres[c]) ** 2).sum(axis=1) for c in labels], axis=1)
+    nearest = np.array(labels)[dist.argmin(axis=1)]
+    assert (nearest == merged["cluster"].to_numpy()).mean() >= 0.99
