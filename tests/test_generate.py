@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tripwise.functions.clocks import clock_minutes
 from tripwise.operators import generate as g
 from tripwise.operators.manifest import calendar_spine, sample_days
+from tripwise.plans import generate as plans
+from tripwise.sources.tables import trips, weather_days
 
 
 def test_volume_and_independence_of_partitioning(spark):
@@ -70,3 +72,20 @@ def test_slots_from_counts_split_busy_days(spark):
     assert sorted(per_day[datetime.date(2021, 1, 1)]) == list(range(7))
     assert sorted(per_day[datetime.date(2021, 1, 3)]) == list(range(23))
     assert datetime.date(2021, 1, 2) not in per_day
+
+
+def test_generated_volume_follows_the_data(spark, sf0001):
+    generated = plans.generate_trips(spark, sf0001).groupBy("Date").count()
+    real = trips(spark, sf0001).filter(F.col("Date").between("2022-01-01", "2024-12-31")).groupBy("Date").count()
+    diff = generated.join(real, "Date", "full").filter(~F.coalesce(generated["count"], F.lit(0)).eqNullSafe(F.coalesce(real["count"], F.lit(0))))
+    assert diff.count() == 0
+
+
+def test_disruptions_on_reported_days_only(spark, sf0001):
+    out = plans.apply_disruptions(spark, sf0001)
+    assert out.count() == trips(spark, sf0001).count()
+    days = {r["Date"] for r in weather_days(spark, sf0001).select("Date").distinct().collect()}
+    rows = out.select("Date", "disrupted", "extra_delay", "Delay").collect()
+    for r in rows:
+        assert r["disrupted"] == (r["Date"] in days)
+        assert (10 <= r["extra_delay"] <= 60) if r["disrupted"] else r["extra_delay"] == 0

@@ -93,3 +93,13 @@ def test_clusters_are_a_kmeans_fixed_point(spark, sf001):
     dist = np.stack([((points - centres[c]) ** 2).sum(axis=1) for c in labels], axis=1)
     nearest = np.array(labels)[dist.argmin(axis=1)]
     assert (nearest == merged["cluster"].to_numpy()).mean() >= 0.99
+
+
+def test_anomaly_scores_match_group_statistics(spark, sf0001):
+    got = models.anomalous_trip_scores(spark, sf0001).select("Route", "DepartureHour", "Delay", "z_delay").toPandas()
+    kept = got.dropna(subset=["Route", "DepartureHour", "Delay"])
+    stats = kept.groupby(["Route", "DepartureHour"])["Delay"].agg(["mean", "std"]).reset_index()
+    merged = kept.merge(stats, on=["Route", "DepartureHour"])
+    merged = merged[merged["std"] > 0]
+    expected = (merged["Delay"] - merged["mean"]) / merged["std"]
+    assert np.allclose(merged["z_delay"].astype(float), expected, atol=1e-9)
