@@ -28,18 +28,38 @@ PASSENGER_RANGE = (0, 2000)
 DELAY_RANGE = (-60, 1440)
 # Rule codes in sorted order, as listed in ``reasons``.
 RULES = ("bad_clock", "bad_date", "bad_delay", "bad_passengers", "bad_type", "null_field")
+# Largest number of distinct files whose parsed names are joined by broadcast.
+MAX_BROADCAST_FILES = 1_000_000
 # Columns a valid row must fill (clocks are checked by bad_clock instead).
 REQUIRED_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("DepartureTime", "ArrivalTime")]
 
 
-def rule_checks(source_col: str = "source_file") -> dict[str, Column]:
+def with_file_month(df: DataFrame, source_col: str = "source_file", names: DataFrame | None = None) -> DataFrame:
+    """Adds ``_file_month``, the month the row's file is named after (null when it names none).
+
+    The name is parsed once per distinct file rather than once per row; the
+    file table is broadcast when its checked size is small, and shuffled
+    otherwise (adaptive execution then splits files holding many rows).
+    ``names`` (one column of file names) supplies the files when ``df`` is
+    costly to scan twice, e.g. the output of an aggregation.
+    """
+    source = df.select(source_col) if names is None else names.toDF(source_col)
+    files = source.distinct().withColumn("_file_month", file_month(F.col(source_col)))
+    n = files.count()
+    right = F.broadcast(files) if n <= MAX_BROADCAST_FILES else files
+    return df.join(right, source_col, "left")
+
+
+def rule_checks(month_col: str = "_file_month") -> dict[str, Column]:
     """One boolean Column per rule code, true when the row breaks it.
 
-    A rule whose column is null is left to ``null_field``; clocks are the
-    exception, since a missing clock is itself a bad clock.
+    ``month_col`` holds the month named by the row's file (see
+    :func:`with_file_month`).  A rule whose column is null is left to
+    ``null_field``; clocks are the exception, since a missing clock is itself
+    a bad clock.
     """
     dep, arr = F.col("DepartureTime"), F.col("ArrivalTime")
-    month = file_month(F.col(source_col))
+    month = F.col(month_col)
     date = F.col("Date")
     passengers, delay = F.col("Passengers"), F.col("Delay")
     return {
@@ -55,11 +75,16 @@ def rule_checks(source_col: str = "source_file") -> dict[str, Column]:
     }
 
 
-def validate(df: DataFrame, source_col: str = "source_file") -> DataFrame:
-    """Adds ``reasons`` (the sorted codes of broken rules) and ``valid`` (no reason)."""
-    checks = rule_checks(source_col)
+def validate(df: DataFrame, source_col: str = "source_file", names: DataFrame | None = None) -> DataFrame:
+    """Adds ``reasons`` (the sorted codes of broken rules) and ``valid`` (no reason).
+
+    ``source_col`` names the file each row is judged against; ``names``
+    optionally lists the possible files (see :func:`with_file_month`).
+    """
+    checks = rule_checks()
     reasons = F.array_compact(F.array(*[F.when(checks[code], F.lit(code)) for code in RULES]))
-    return df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    tagged = with_file_month(df, source_col, names)
+    return tagged.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0).drop("_file_month")
 
 
 def dedupe(trips: DataFrame) -> DataFrame:
@@ -93,19 +118,28 @@ def duplicate_row_report(records: DataFrame) -> DataFrame:
 
 
 def late_record_report(records: DataFrame) -> DataFrame:
-    """Per monthly file (any extension): rows dated inside its month, before it, after it, or undated."""
-    month = file_month("source_file")
+    """Per monthly file (any extension): rows dated inside its month, before it, after it, or undated.
+
+    Rows are counted per (file, date) first, so the file name is parsed once
+    per file and date, not once per row.
+    """
+    per_day = records.groupBy("source_file", "Date").agg(F.count(F.lit(1)).alias("_c"))
+    month = F.col("_month")
     date = F.col("Date")
+
+    def rows(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0)).cast("long")
+
     return (
-        records.withColumn("_month", month)
-        .filter(F.col("_month").isNotNull())
+        per_day.withColumn("_month", file_month("source_file"))
+        .filter(month.isNotNull())
         .groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(date.between(F.col("_month"), F.last_day("_month")), 1)).alias("in_month"),
-            F.count(F.when(date < F.col("_month"), 1)).alias("earlier"),
-            F.count(F.when(date > F.last_day("_month"), 1)).alias("later"),
-            F.count(F.when(date.isNull(), 1)).alias("no_date"),
+            F.sum("_c").alias("rows"),
+            rows(date.between(month, F.last_day(month))).alias("in_month"),
+            rows(date < month).alias("earlier"),
+            rows(date > F.last_day(month)).alias("later"),
+            rows(date.isNull()).alias("no_date"),
         )
     )
 
@@ -181,5 +215,5 @@ def clean_transport(trips: DataFrame) -> DataFrame:
 
     Each distinct trip is judged by the rules against the file of that smallest batch.
     """
-    valid = validate(dedupe(trips), "first_source").filter(F.col("valid"))
+    valid = validate(dedupe(trips), "first_source", trips.select("source_file")).filter(F.col("valid"))
     return enrich_trips(valid, "corrected").select(*TRANSPORT_COLUMNS)
