@@ -36,8 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory).  Only when none is configured, as in a local session, a fresh
-    folder is created and registered.
+    directory).  Only a local session without one gets a fresh temporary
+    folder; on a cluster a machine-local folder would not survive the loss of
+    an executor, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripwise-checkpoints-"))
     return sc.getCheckpointDir()
 
