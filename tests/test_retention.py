@@ -55,3 +55,12 @@ def test_nothing_to_archive(spark, db):
     moved = archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing")
     assert moved.count() == 0
     assert not spark.catalog.tableExists(f"{db}.archive")
+
+
+def test_retention_can_be_limited_to_committed_batches(spark, db):
+    files = ["rawTransportDataOf_2021_12.csv", "rawTransportDataOf_2022_01.csv"]
+    _tables(spark, db, files)
+    committed = spark.createDataFrame([("TransportDataOf_2022_01",)], "batch string")
+    moved = archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing", committed=committed)
+    assert {r["source_file"] for r in moved.collect()} == {"rawTransportDataOf_2022_01.csv"}
+    assert spark.table(f"{db}.live").filter(F.col("source_file") == "rawTransportDataOf_2021_12.csv").count() == 3
