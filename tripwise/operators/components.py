@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.session import checkpoint_root
+from tripwise.session import materialised
 
 
 def connected_components(edges: DataFrame, source: str = "u", target: str = "v") -> DataFrame:
@@ -14,20 +14,18 @@ def connected_components(edges: DataFrame, source: str = "u", target: str = "v")
     Alternating large-star and small-star steps (Kiveris et al., 2014) hang every
     node below ever smaller neighbours, so a chain of n nodes needs O(log n) double
     steps.  Steps repeat until no edge changes; there is no limit on rounds.  Each
-    double step is cut off by a checkpoint in the session's shared folder.  Minima
+    double step is written to the session's shared folder, which cuts the plan.  Minima
     are combined before the shuffle, so a node with very many neighbours is never
     gathered in one task.  Edges with a null end are ignored; a self-loop makes a
     node of its own; repeated edges and either direction count once.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     pairs = edges.select(F.col(source).alias("u"), F.col(target).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
     nodes = pairs.select("u").union(pairs.select("v")).distinct()
-    links = pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    links = materialised(pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
     before = None
     while (state := _digest(links)) != before:
         before = state
-        links = _small_star(_large_star(links)).checkpoint()
+        links = materialised(_small_star(_large_star(links)), "links")
     return nodes.join(links, "u", "left").select(F.col("u").alias("node"), F.coalesce("v", "u").alias("component"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (partition coalescing,
 # skew-join splitting, runtime broadcast), UTC clocks, no web UI, and RocksDB
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/tripwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later uses neither compute it again nor depend on executors that may be lost,
+    and Spark knows its real size when it plans joins.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
