@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import simhash_dedup, spans, substring_dedup
+from tripwise.llm import decontaminate, language_crf, line_quality, main_text, packing, sharding, simhash_dedup, spans, substring_dedup, suffix_dedup, warc_archive
+from tripwise.session import work_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +25,69 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash of each document and the smallest id among its near-duplicates."""
     grouped = simhash_dedup.near_duplicate_groups(documents(spark, data_dir).select("doc_id", "text"), 3)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold 10-word passages of benchmark items, how many words, and of which items."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontaminate.find_benchmark_passages(documents(spark, data_dir).select("doc_id", "text"), benchmark, 10)
+    n_hit = F.aggregate("passages.hits", F.lit(0).cast("long"), lambda n, hit: n + hit["end"] - hit["start"])
+    return found.select("doc_id", "passages").select(
+        "doc_id",
+        F.col("passages.n_words").cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.hits") > 0).alias("contaminated"),
+    )
+
+
+def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents dealt into 40 shards of equal row count, each with the sources' overall mixture."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, data_dir).select("doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.interleaved_shards(rows, 40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents tokenised and packed into sequences of at most 1024 tokens."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(documents(spark, data_dir).select("doc_id", "text"), ranks, 1024, 2)
+    packed = packing.pack(pieces, packing.Capacity(tokens=1024), ["doc_id", "piece"])
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic counts of each document and whether it passes the quality rules."""
+    judged = line_quality.quality_verdicts(documents(spark, data_dir).select("doc_id", "source", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left_share")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC records in ZIP packages, and what reading those gives back."""
+    packages = warc_archive.write_packages(spark.read.parquet(f"{data_dir}/pages.parquet"), work_folder(spark, "archive"))
+    records = warc_archive.read_packages(spark, packages)
+    return records.select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the labels of three quarters of them."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_crf.train(docs.where(~held_out))
+    return language_crf.predict(docs.drop("lang"), model).select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 400 bytes found elsewhere are cut."""
+    marked = suffix_dedup.repeated_strings(documents(spark, data_dir).select("doc_id", "text"), 400)
+    return marked.select("doc_id", spans.byte_digest("text", "repeated").alias("d")).select("doc_id", "d.*")

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import slices
 from tripwise.operators.components import connected_components
-from tripwise.session import checkpoint_root
+from tripwise.session import materialised
 
 #: Generator polynomial of the Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
@@ -44,13 +43,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", into: st
 
 
 def _simhash(shingle: int):
-    @F.pandas_udf("long")
-    def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in texts:
-            batch = pa.record_batch({"t": pa.array(column, type=pa.string(), from_pandas=True)})
-            yield pd.Series(np.concatenate([_votes(rows.column(0).to_pylist(), shingle) for rows in slices(batch, "t")] or [np.zeros(0, np.int64)]))
+    def simhash(texts: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts})
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(_votes(rows.column(0).to_pylist(), shingle) for rows in slices(batch, "text"))]))
 
-    return simhash
+    return F.arrow_udf(simhash, "long")
 
 
 def _votes(texts: list[str | None], shingle: int) -> np.ndarray:
@@ -144,8 +141,7 @@ def link_fingerprints(prints: DataFrame, column: str = "fingerprint") -> DataFra
     differ in at most 2 bits exactly if some value is at most 1 bit away from both,
     so each is tied to the smallest fingerprint around every value next to it.
     """
-    checkpoint_root(prints.sparkSession)
-    distinct = prints.select(F.col(column).alias("fp")).where("fp IS NOT NULL").distinct().checkpoint()
+    distinct = materialised(prints.select(F.col(column).alias("fp")).where("fp IS NOT NULL").distinct(), "fingerprints")
     keys = distinct.mapInArrow(_keys, "fp long, key long")
     shared = keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a <> b").select("key")
     candidates = keys.join(shared, "key").select("fp").distinct()
@@ -158,23 +154,27 @@ def link_fingerprints(prints: DataFrame, column: str = "fingerprint") -> DataFra
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``fingerprint`` and ``component_id``, the smallest id of the row's group.
+    """The columns of ``docs`` but its text, with ``fingerprint`` and ``component_id``, the smallest id of the row's group.
 
     Rows are linked if their fingerprints (see :func:`fingerprints`) differ in at most
     2 bits, and grouped by all links together.  Blank texts share fingerprint zero and
     are linked like any other.  Rows with a null id take part and get the group's id
     (null if the whole group has none); existing columns of these names are replaced.
     """
-    marked = fingerprints(docs.drop("component_id"), shingle, text)
+    marked = materialised(fingerprints(docs.drop("component_id"), shingle, text).drop(text), "simhash")
     groups = link_fingerprints(marked)
     ids = marked.groupBy("fingerprint").agg(F.min(id_col).alias("__id"))
-    labelled = groups.join(ids, groups.fp == ids.fingerprint).select("fp", "component", "__id").checkpoint()
+    labelled = materialised(groups.join(ids, groups.fp == ids.fingerprint).select("fp", "component", "__id"), "groups")
     least = labelled.groupBy("component").agg(F.min("__id").alias("component_id"))
     named = labelled.join(least, "component").select(F.col("fp").alias("fingerprint"), "component_id")
     return marked.join(named, "fingerprint", "left").select(*marked.columns, "component_id")
 
 
 def representatives(docs: DataFrame, shingle: int = 3, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest id."""
-    grouped = near_duplicate_groups(docs.select(id_col, text), shingle, text, id_col)
-    return docs.join(grouped.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), id_col, "left_semi")
+    """The rows of ``docs`` that stand for their near-duplicate group: those with the group's smallest id.
+
+    Rows without an id have no near-duplicates by id, so they all stay.
+    """
+    grouped = near_duplicate_groups(docs.select(id_col, text).where(F.col(id_col).isNotNull()), shingle, text, id_col)
+    others = grouped.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    return docs.join(others, id_col, "left_anti").select(docs.columns)
