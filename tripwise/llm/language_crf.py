@@ -22,7 +22,7 @@ from tripwise.llm.bytetext import slices, span_hashes, word_spans
 #: The label of a text without letters.
 UNDETERMINED = "und"
 #: Labelled texts used for training, for each language.
-TEXTS_PER_LANGUAGE = 400
+TEXTS_PER_LANGUAGE = 200
 #: Words taken from each of them, in passages from anywhere in the text.
 WORDS_PER_TEXT = 150
 #: Passages of this many words at most alternate in the training sequences.
@@ -31,7 +31,7 @@ LONGEST_PASSAGE = 30
 HASH_BITS = 17
 #: A word seen this often in training is in the lexicon.
 LEXICON_COUNT = 3
-ROUNDS = 60
+ROUNDS = 40
 
 
 @dataclass
