@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import WHITE_SPACE, sliding_min, slices, span_hashes, text_bytes, window_hashes
 from tripwise.llm.spans import flagged_runs, text_key, with_spans
+from tripwise.session import materialised
 
 ANCHOR_BYTES = 32
 #: Bytes of text sorted at once; the passages of one anchor always stay together.
 SORT_BYTES = 1_500_000
 
+_RUNS = "anchor long, key binary, start int, windows int, again boolean"
 _PASSAGES = "anchor long, key binary, start int, windows int, passage binary"
 
 
@@ -42,14 +44,19 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"strings need at least {ANCHOR_BYTES} bytes")
-    texts = docs.where(F.octet_length(text) >= length).groupBy(text_key(text).alias("key")).agg(F.first(text).alias("text"), F.count("*").alias("copies"))
-    runs = texts.select("key", "text").mapInArrow(lambda batches: _runs(batches, length), "anchor long, key binary, start int, windows int, again boolean")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 OR again").select("anchor")
-    wanted = runs.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-    passages = texts.select("key", "text").join(wanted, "key").mapInArrow(lambda batches: _passages(batches, length), _PASSAGES)
-    sorted_spans = passages.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: _repeats(batches, length), "key binary, start int, end int")
-    copies = texts.where("copies > 1").select("key", F.lit(0).alias("start"), F.octet_length("text").alias("end"))
-    return with_spans(docs, sorted_spans.union(copies), text, into)
+    keyed = docs.withColumn("__key", text_key(text))
+    texts = keyed.select(F.col("__key").alias("key"), F.col(text).alias("text"))
+    runs = materialised(texts.where(F.octet_length("text") >= length).mapInArrow(lambda batches: _runs(batches, length), _RUNS), "anchors")
+    # copies of a text have the same anchors at the same places, which count as one
+    place = F.xxhash64("key", "start")
+    found = runs.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("again").alias("again"))
+    wanted = runs.join(found.where("a <> b OR again").select("anchor"), "anchor").groupBy(F.col("key").alias("__key"))
+    wanted = wanted.agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("__runs"))
+    # the same columns are shuffled by the same key here and in with_spans, so Spark shuffles the texts once
+    passages = keyed.join(wanted, "__key", "left").mapInArrow(lambda batches: _passages(batches, text, length), _PASSAGES)
+    spans = passages.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(lambda batches: _repeats(batches, length), "key binary, start int, end int")
+    copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where((F.col("n") > 1) & (F.col("end") >= length))
+    return with_spans(docs, spans.union(copies.select("key", F.lit(0), "end")), text, into)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -79,17 +86,24 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             })
 
 
-def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text under each run's windows."""
+def _passages(batches: Iterator[pa.RecordBatch], text: str, length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes under the windows of each run.  Copies of a text follow each other after a sorted join; the first is enough."""
+    last = None
     for batch in batches:
-        for rows in slices(batch, "text"):
-            texts = rows.column("text").to_pylist()
-            owner = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(rows.column("runs"))))
-            anchor, start, windows = rows.column("runs").flatten().flatten()
-            raw = [t.encode() for t in texts]
+        keys = batch.column("__key").to_pylist()
+        fresh = [key != before for key, before in zip(keys, [last, *keys])]
+        last = keys[-1] if keys else last
+        batch = batch.filter(pa.compute.and_(pa.array(fresh, type=pa.bool_()), batch.column("__runs").is_valid()))
+        for rows in slices(batch, text, 2_000_000):
+            runs = rows.column("__runs")
+            owner = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(runs)))
+            anchor, start, windows = runs.flatten().flatten()
+            raw, at = text_bytes(rows.column(text))
+            raw, begins = raw.tobytes(), at[owner] + np.asarray(start)
+            ends = begins + np.asarray(windows) + length - 1
             yield pa.record_batch({
-                "anchor": anchor, "key": rows.column("key").take(pa.array(owner)), "start": start, "windows": windows,
-                "passage": pa.array([raw[o][a : a + w + length - 1] for o, a, w in zip(owner.tolist(), start.to_pylist(), windows.to_pylist())], type=pa.binary()),
+                "anchor": anchor, "key": rows.column("__key").take(pa.array(owner)), "start": start, "windows": windows,
+                "passage": pa.array([raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())], type=pa.binary()),
             })
 
 
@@ -116,6 +130,9 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def _sort_and_compare(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    # a text that came in several copies may have sent the same passage again
+    places = np.c_[text_bytes(rows.column("key"))[0].reshape(rows.num_rows, -1), np.ascontiguousarray(rows.column("start")).view(np.uint8).reshape(-1, 4)]
+    rows = rows.filter(pa.array(np.r_[True, (places[1:] != places[:-1]).any(axis=1)]))
     raw, at = text_bytes(rows.column("passage"))
     # passages that are equal throughout repeat in every window; one of them stands for all
     _, one, group, copies = np.unique(span_hashes(raw, at[:-1], at[1:]), return_index=True, return_inverse=True, return_counts=True)
