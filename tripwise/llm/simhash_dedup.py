@@ -144,7 +144,7 @@ def link_fingerprints(prints: DataFrame, column: str = "fingerprint") -> DataFra
     distinct = materialised(prints.select(F.col(column).alias("fp")).where("fp IS NOT NULL").distinct(), "fingerprints")
     keys = distinct.mapInArrow(_keys, "fp long, key long")
     shared = keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a <> b").select("key")
-    candidates = keys.join(shared, "key").select("fp").distinct()
+    candidates = materialised(keys.join(shared, "key").select("fp").distinct(), "candidates")
     around = F.explode(F.concat(F.array("fp"), F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.col("fp").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), i)))))
     near = candidates.select("fp", around.alias("centre"))
     stars = near.groupBy("centre").agg(F.min("fp").alias("least"), F.max("fp").alias("most")).where("least <> most").select("centre", "least")
