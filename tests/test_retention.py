@@ -64,3 +64,48 @@ def test_retention_can_be_limited_to_committed_batches(spark, db):
     moved = archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing", committed=committed)
     assert {r["source_file"] for r in moved.collect()} == {"rawTransportDataOf_2022_01.csv"}
     assert spark.table(f"{db}.live").filter(F.col("source_file") == "rawTransportDataOf_2021_12.csv").count() == 3
+
+
+@pytest.mark.parametrize("overwrite", ["static", "dynamic"])
+def test_repeated_runs_keep_every_row(spark, db, overwrite):
+    files = [f"rawTransportDataOf_2022_0{i}.csv" for i in (1, 2, 3, 4)]
+    total = _tables(spark, db, files)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite)
+    try:
+        for run in (1, 2, 3):
+            archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing")
+            assert spark.table(f"{db}.live").count() + spark.table(f"{db}.archive").count() == total
+            assert spark.table(f"{db}.archived_listing").count() == run
+        # a file of an archived name lands again: both deliveries are kept
+        again = spark.table(f"{db}.archive").filter(F.col("source_file") == files[0]).drop("move")
+        again.select(spark.table(f"{db}.live").columns).write.mode("append").format("parquet").partitionBy("source_file").saveAsTable(f"{db}.live")
+        landed = datetime.datetime(2023, 1, 1)
+        spark.createDataFrame([(f"raw/{files[0]}", files[0], landed, landed)], spark.table(f"{db}.listing").schema).write.mode("append").insertInto(f"{db}.listing")
+        archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing")
+        assert spark.table(f"{db}.archive").filter(F.col("source_file") == files[0]).count() == 6
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+@pytest.mark.parametrize("broken", ["after archiving", "before the listing"])
+def test_a_broken_run_is_completed_by_the_next(spark, db, monkeypatch, broken):
+    from tripwise.jobs import retention
+
+    total = _tables(spark, db, ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"])
+    run = lambda: archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing")
+
+    def stop(*_):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patched:
+        if broken == "after archiving":
+            sql = type(spark).sql
+            patched.setattr(type(spark), "sql", lambda self, text, *a, **k: stop() if "DROP IF EXISTS PARTITION" in text else sql(self, text, *a, **k))
+        else:
+            patched.setattr(retention, "_remove_listing_entries", stop)
+        with pytest.raises(RuntimeError, match="made-up"):
+            run()
+    assert run().count() == 3
+    assert spark.table(f"{db}.live").count() + spark.table(f"{db}.archive").count() == total
+    assert spark.table(f"{db}.archived_listing").count() == 1 and spark.table(f"{db}.listing").count() == 1

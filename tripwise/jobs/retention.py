@@ -2,10 +2,12 @@
 
 The live trip lines are a managed table partitioned by ``source_file``; the
 zone's listing is a table too.  The oldest data file is the one with the
-smallest path, whatever its landing or modification time.  Its rows are
-appended to the archive table and checked there before the live partition is
-dropped, so a failure part-way leaves the rows in the live table (and possibly
-also in the archive, where a rerun replaces them), never in neither.
+smallest path, whatever its landing or modification time.
+
+The archive is only ever added to: each move of a file has a partition of its own
+(``source_file``, ``move``), numbered by the moves of that file completed before.
+Rows are checked there before the live partition is dropped, and the listing entry
+moves last.  A run that broke off anywhere is completed by running it again.
 """
 
 from __future__ import annotations
@@ -50,38 +52,46 @@ def archive_oldest(
 ) -> DataFrame:
     """Moves the trip lines of the ``n`` oldest raw files from ``live_table`` to ``archive_table``.
 
-    Both trip tables are partitioned by ``source_file``; ``archive_table`` is
-    created on first use.  The listing entries move from ``listing_table`` to
-    ``archive_listing_table`` likewise.  Returns the moved rows with ``batch``;
-    with no candidate nothing moves and no rows return.
+    ``live_table`` is partitioned by ``source_file``, ``archive_table`` (created on
+    first use) by ``source_file`` and ``move``.  The listing entries move from
+    ``listing_table`` to ``archive_listing_table`` likewise.  Returns the moved rows
+    with ``batch``; with no candidate nothing moves and no rows return.
     """
-    candidates = oldest_candidates(spark.table(listing_table), committed, n)
-    names = [name for name, _ in candidates]
-    moved_schema = spark.table(live_table).select(*TRIP_COLUMNS, "source_file").schema
-    if not names:
-        empty = spark.createDataFrame([], moved_schema)
-        return empty.withColumn("batch", batch_key("source_file"))
-
-    moving = spark.table(live_table).filter(F.col("source_file").isin(names)).select(*TRIP_COLUMNS, "source_file")
-    expected = moving.count()
-    if spark.catalog.tableExists(archive_table):
-        moving.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(archive_table)
-    else:
-        moving.write.partitionBy("source_file").format("parquet").saveAsTable(archive_table)
-    archived = spark.table(archive_table).filter(F.col("source_file").isin(names)).count()
-    if archived != expected:
-        raise ArchiveCheckFailed(f"archive holds {archived} of {expected} rows of {names}")
-
-    specs = ", ".join(f"PARTITION (source_file = {_sql_string(v)})" for v in names)
-    spark.sql(f"ALTER TABLE {live_table} DROP IF EXISTS {specs}")
-
+    names = [name for name, _ in oldest_candidates(spark.table(listing_table), committed, n)]
+    live = spark.table(live_table).select(*TRIP_COLUMNS, "source_file")
+    if not spark.catalog.tableExists(archive_table):
+        if not names:
+            return live.limit(0).withColumn("batch", batch_key("source_file"))
+        live.limit(0).withColumn("move", F.lit(0)).write.partitionBy("source_file", "move").format("parquet").saveAsTable(archive_table)
+    if not spark.catalog.tableExists(archive_listing_table):
+        spark.table(listing_table).limit(0).write.format("parquet").saveAsTable(archive_listing_table)
+
+    moved = F.lit(False)
+    for name in names:
+        move = _archive_rows(spark, live, name, live_table, archive_table, archive_listing_table)
+        moved |= (F.col("source_file") == name) & (F.col("move") == move)
     entries = spark.table(listing_table).filter(F.col("file_name").isin(names))
-    if spark.catalog.tableExists(archive_listing_table):
-        entries.write.mode("append").insertInto(archive_listing_table)
-    else:
-        entries.write.format("parquet").saveAsTable(archive_listing_table)
+    entries.exceptAll(spark.table(archive_listing_table)).write.mode("append").insertInto(archive_listing_table)
     _remove_listing_entries(spark, listing_table, names)
-    return spark.table(archive_table).filter(F.col("source_file").isin(names)).withColumn("batch", batch_key("source_file"))
+    return spark.table(archive_table).filter(moved).drop("move").withColumn("batch", batch_key("source_file"))
+
+
+def _archive_rows(spark: SparkSession, live: DataFrame, name: str, live_table: str, archive_table: str, archive_listing_table: str) -> int:
+    """Moves one file's rows and returns the number of the move; rows already moved by a broken run stay as they are."""
+    rows = live.filter(F.col("source_file") == name)
+    expected = rows.count()
+    earlier = spark.table(archive_table).filter(F.col("source_file") == name)
+    if expected == 0:
+        return earlier.agg(F.coalesce(F.max("move"), F.lit(0))).first()[0]
+    move = spark.table(archive_listing_table).filter(F.col("file_name") == name).count()
+    place = f"PARTITION (source_file = {_sql_string(name)}, move = {move})"
+    columns = ", ".join(f"`{c}`" for c in TRIP_COLUMNS)
+    spark.sql(f"INSERT OVERWRITE TABLE {archive_table} {place} SELECT {columns} FROM {live_table} WHERE source_file = {_sql_string(name)}")
+    archived = earlier.filter(F.col("move") == move).count()
+    if archived != expected:
+        raise ArchiveCheckFailed(f"archive holds {archived} of {expected} rows of {name}")
+    spark.sql(f"ALTER TABLE {live_table} DROP IF EXISTS PARTITION (source_file = {_sql_string(name)})")
+    return move
 
 
 def _remove_listing_entries(spark: SparkSession, listing_table: str, names: list[str]) -> None:
