@@ -61,3 +61,14 @@ def test_pagerank_matches_linear_solve(trips):
     for s in names:
         assert got[s] == pytest.approx(exact[idx[s]], abs=1e-8)
     assert sorted(got) == names
+
+
+def test_a_long_line_of_stations_is_one_component(spark):
+    rows = [(datetime.date(2021, 1, 1), "Bus", "R", "08:00", "08:10", 1, f"S{i:04}", f"S{i + 1:04}", 0) for i in range(450)]
+    got = connected_components(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
+    assert len(got) == 451 and {(r["component"], r["size"]) for r in got} == {("S0000", 451)}
+
+
+def test_hops_go_on_to_the_end_of_a_line(spark):
+    rows = [(datetime.date(2021, 1, 1), "Bus", "R", "08:00", "08:10", 1, f"S{i:04}", f"S{i + 1:04}", 0) for i in range(25)]
+    assert max(r["hops"] for r in hops_from(spark.createDataFrame(rows, RAW_SCHEMA), "S0000").collect()) == 25

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.operators import components
 from tripwise.session import checkpoint_root
 
 DAMPING = 0.85
@@ -26,6 +27,10 @@ STEPS_PER_ROUND = 4
 PAGERANK_STEPS_PER_ROUND = 6
 
 
+class NotConverged(RuntimeError):
+    """PageRank did not settle to the tolerance asked for."""
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -52,18 +57,18 @@ def _self_loops(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.col("station").alias("src"), F.col("station").alias("dst"))
 
 
-def _min_propagation(edges: DataFrame, state: DataFrame, value: str, step_cost: str | None) -> DataFrame:
+def _min_propagation(edges: DataFrame, state: DataFrame, value: str, step_cost: str) -> DataFrame:
     """Iterates ``value(v) = min over edges u->v of value(u) + cost`` to a fixed point.
 
     ``edges`` must contain a zero-cost self-loop per station; ``step_cost`` names
-    the edge column added along an edge (none for plain labels).
+    the edge column added along an edge.  Rounds go on until nothing changes.
     """
     current = _checkpointed(state)
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = current
         for _ in range(STEPS_PER_ROUND):
             moved = edges.join(nxt.withColumnRenamed("station", "src"), "src")
-            offer = F.col(value) + F.col(step_cost) if step_cost else F.col(value)
+            offer = F.col(value) + F.col(step_cost)
             nxt = moved.groupBy(F.col("dst").alias("station")).agg(F.min(offer).alias(value))
         nxt = _checkpointed(nxt)
         changed = (
@@ -74,23 +79,19 @@ def _min_propagation(edges: DataFrame, state: DataFrame, value: str, step_cost:
         )
         current = nxt
         if changed == 0:
-            break
-    return current
+            return current
 
 
 def connected_components(trips: DataFrame) -> DataFrame:
     """Per station: ``component`` (the smallest station name connected to it) and the component's ``size``.
 
-    Min-label propagation over the undirected pairs: every station takes the
-    smallest label among itself and its neighbours until no label changes.
+    Works on the distinct pairs; a chain of stations of any length is one component.
     """
-    nodes = stations(trips)
     pairs = weighted_edges(trips, drop_loops=True).select("src", "dst")
-    undirected = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = _checkpointed(undirected.union(_self_loops(nodes)).distinct())
-    labels = _min_propagation(edges, nodes.select("station", F.col("station").alias("label")), "label", None)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("station", F.col("label").alias("component"), "size")
+    edges = pairs.union(_self_loops(stations(trips)))
+    labels = components.connected_components(edges, "src", "dst").withColumnRenamed("node", "station")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("station", "component", "size")
 
 
 def hops_from(trips: DataFrame, hub: str) -> DataFrame:
@@ -176,5 +177,7 @@ def pagerank(trips: DataFrame, damping: float = DAMPING, tol: float = 1e-11) ->
         current = ty if jumped < plain else x2
         if min(jumped, plain) < tol:
             break
+    else:
+        raise NotConverged(f"ranks still change by {min(jumped, plain)} a step after {MAX_ROUNDS} rounds")
     total = current.agg(F.sum("x")).first()[0]
     return current.select("station", (F.col("x") / F.lit(total)).alias("rank"))
