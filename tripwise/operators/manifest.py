@@ -48,8 +48,10 @@ def first_by(df: DataFrame, order_col: str, n: int) -> DataFrame:
 
 
 def next_batches(pending: DataFrame, n: int = 2) -> DataFrame:
-    """The pending batches the next run takes: the first ``n`` by key."""
-    return first_by(pending, "batch", n)
+    """The pending batches the next run takes: the first ``n`` keys, each with its first file."""
+    others = [c for c in pending.columns if c != "batch"]
+    keys = pending.groupBy("batch").agg(F.min(F.struct(*others)).alias("_file")) if others else pending.distinct()
+    return first_by(keys.select("batch", "_file.*").select(pending.columns) if others else keys, "batch", n)
 
 
 def oldest_batches(files: DataFrame, n: int = 1) -> DataFrame:

@@ -54,13 +54,15 @@ def delay_category_classifier(train: DataFrame, test: DataFrame, seed: int = 42)
     """
     labelled = train.withColumn("label_text", delay_category("Delay"))
     label_index = StringIndexer(inputCol="label_text", outputCol="label").fit(labelled)
+    index = StringIndexer(inputCols=["f_type", "f_route"], outputCols=["i_type", "i_route"], handleInvalid="keep").fit(labelled)
+    bins = max(32, *(len(labels) + 1 for labels in index.labelsArray))
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCols=["f_type", "f_route"], outputCols=["i_type", "i_route"], handleInvalid="keep"),
+            index,
             VectorAssembler(
                 inputCols=["f_weather", "f_hour", "f_dow", "f_month", "i_type", "i_route"], outputCol="features"
             ),
-            DecisionTreeClassifier(maxDepth=10, maxBins=512, minInstancesPerNode=20, seed=seed),
+            DecisionTreeClassifier(maxDepth=10, maxBins=bins, minInstancesPerNode=20, seed=seed),
         ]
     )
     model = pipeline.fit(label_index.transform(labelled))

@@ -147,9 +147,12 @@ def exact_csv(writer, null_value: str | None = None):
     return writer.option("nullValue", null_value) if null_value is not None else writer
 
 
-def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "batch") -> None:
+def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "batch", batches: Sequence[str] = ()) -> None:
     """Writes ``df`` partitioned by batch, replacing only the batches present in ``df``.
 
+    ``batches`` names batches that ``df`` is meant to hold; one that has earlier rows
+    but none in ``df`` becomes empty.
+
     Dynamic partition overwrite makes a retried write of the same batches safe:
     their partitions are replaced as a whole, and every other batch is left alone.
     """
@@ -162,6 +165,12 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
     if fmt == "csv":
         writer = exact_csv(writer)
     writer.save(path)
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    earlier = [b for b in batches if path_exists(df.sparkSession, f"{path}/{partition_col}={escape(b)}")]
+    if earlier:
+        filled = {r[0] for r in df.filter(F.col(partition_col).isin(earlier)).select(partition_col).distinct().collect()}
+        for batch in set(earlier) - filled:
+            df.drop(partition_col).limit(0).write.mode("overwrite").format(fmt).save(f"{path}/{partition_col}={escape(batch)}")
 
 
 def read_batches(
