@@ -24,6 +24,8 @@ from tripwise.session import materialised
 MIN_IMPORTANCE = 0.2
 #: A host's tree says nothing before it has this many different pages.
 MIN_PAGES = 5
+#: Parts into which a host's pages are dealt when its tree is joined to them, so that a large host is spread.
+HOST_PARTS = 64
 #: How fast a node's own presentation outweighs its content as it takes more shapes.
 DAMPING = 0.9
 
@@ -154,10 +156,12 @@ def main_text(pages: DataFrame, url: str = "url", html_col: str = "html", into:
     tree = style_tree(hosted, "__host", html_col)
     weak = tree.where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
     cut = weak.groupBy(F.col("host").alias("__of")).agg(F.collect_set("node").alias("__cut"))
+    cut = cut.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
 
     def extract(column: pa.Array, cuts: pa.Array) -> pa.Array:
         rows = zip(column.to_pylist(), cuts.to_pylist())
         return pa.array([" ".join(line for path, line in blocks(page) if not gone or _hash(path) not in gone) for page, gone in rows], type=pa.string())
 
-    joined = hosted.join(cut, F.col("__host") == F.col("__of"), "left")
-    return joined.withColumn(into, F.arrow_udf(extract, "string")(F.col(html_col), F.col("__cut"))).drop("__host", "__of", "__cut")
+    part = F.pmod(F.xxhash64(html_col), F.lit(HOST_PARTS)).cast("int")
+    joined = hosted.join(cut, (F.col("__host") == F.col("__of")) & (part == F.col("__part")), "left")
+    return joined.withColumn(into, F.arrow_udf(extract, "string")(F.col(html_col), F.col("__cut"))).drop("__host", "__of", "__cut", "__part")
