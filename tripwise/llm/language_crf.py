@@ -171,6 +171,8 @@ def fit(texts: list[tuple[str, str]], seed: int = 42) -> LanguageModel:
     """
     draw = np.random.default_rng(seed)
     languages = sorted({language for _, language in texts})
+    if not languages:
+        return LanguageModel([], *[np.zeros(0)] * 4)
     passages = []
     for text, language in texts:
         parts = text.split()

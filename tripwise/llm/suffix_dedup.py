@@ -7,7 +7,7 @@ text is sent to one partition per anchor and its suffixes are sorted there:
 
 * suffixes at word starts by the difference-cover algorithm over words: sort the
   triples of two thirds of the positions, recurse on their names, merge in the rest;
-* suffixes inside a word by the rest of that word, then by the next word's suffix.
+* any suffix by the rest of the word it begins in, then by the next word's suffix.
 
 Neighbours in that order are compared: a window repeats if a neighbour has the same
 ``length`` bytes.
@@ -171,7 +171,8 @@ def _shares_prefix(line: np.ndarray, begins: np.ndarray, length: int) -> np.ndar
     names = {word: name for name, word in enumerate(sorted(set(words)), 1)}
     ranks = suffix_ranks(np.array([names[word] for word in words], dtype=np.int64))
 
-    following = np.searchsorted(starts, begins)
+    # the next word after a suffix begins follows from the suffix's own bytes, whatever stands before it
+    following = np.searchsorted(starts, begins, "right")
     near = np.r_[starts, len(line)][following]
     far = near - begins >= length
     rest = span_hashes(line, begins, np.where(far, begins + length, near))
