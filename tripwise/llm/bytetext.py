@@ -70,7 +70,7 @@ def powers(base: int, n: int, inverse: bool = False) -> np.ndarray:
         factor = np.full(max(n, SLICE_BYTES + 1), pow(base, -1, 2**64) if inverse else base, dtype=np.uint64)
         factor[0] = 1
         have = np.multiply.accumulate(factor)
-        if n <= 16 * SLICE_BYTES:
+        if n <= 6 * SLICE_BYTES:
             _powers[base, inverse] = have
     return have[:n]
 

@@ -243,7 +243,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", into: str
     and so is every text if the model has seen no language.
     """
     def languages(column: pa.Array) -> pa.Array:
-        found = [(lang, score) for rows in slices(pa.record_batch({"t": column}), "t", 1_000_000) for lang, score in _text_languages(rows.column(0).to_pylist(), model)]
+        found = [(lang, score) for rows in slices(pa.record_batch({"t": column}), "t") for lang, score in _text_languages(rows.column(0).to_pylist(), model)]
         return pa.array([{"lang_pred": lang, "score": score} for lang, score in found], type=pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     return docs.withColumn(into, F.arrow_udf(languages, "struct<lang_pred:string,score:double>")(F.col(text)))

@@ -28,7 +28,7 @@ from tripwise.session import materialised
 
 ANCHOR_BYTES = 32
 #: Bytes of text sorted at once; the passages of one anchor always stay together.
-SORT_BYTES = 1_500_000
+SORT_BYTES = 1_000_000
 
 _RUNS = "anchor long, key binary, start int, windows int, again boolean"
 _PASSAGES = "anchor long, key binary, start int, windows int, passage binary"
@@ -94,7 +94,7 @@ def _passages(batches: Iterator[pa.RecordBatch], text: str, length: int) -> Iter
         fresh = [key != before for key, before in zip(keys, [last, *keys])]
         last = keys[-1] if keys else last
         batch = batch.filter(pa.compute.and_(pa.array(fresh, type=pa.bool_()), batch.column("__runs").is_valid()))
-        for rows in slices(batch, text, 2_000_000):
+        for rows in slices(batch, text):
             runs = rows.column("__runs")
             owner = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(runs)))
             anchor, start, windows = runs.flatten().flatten()
