@@ -28,6 +28,7 @@ def test_spans_cover_exactly_what_repeats(docs, texts, operator, length, split):
     found = operator(docs, length).collect()
     assert {r["doc_id"]: [(s["start"], s["end"]) for s in r["repeated"]] for r in found} == {i: _covered(p, length, counts) for i, p in parts.items()}
     assert len(found) == len(texts)
+    assert all(r["__key"] == "extra" for r in found)
     assert operator(docs.limit(0), length).count() == 0
 
 

@@ -39,6 +39,14 @@ def merged(spans: pd.Series) -> pd.Series:
     return spans.map(lambda s: [{"start": a, "end": b} for a, b in merge((x["start"], x["end"]) for x in s)])
 
 
+def unused(docs: DataFrame, name: str, *others: str) -> str:
+    """``name``, lengthened until neither ``docs`` nor ``others`` has it."""
+    taken = {c.lower() for c in (*docs.columns, *others)}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_spans(docs: DataFrame, spans: DataFrame, text: str, into: str) -> DataFrame:
     """``docs`` with the merged spans of each row's text in column ``into`` (none: an empty array).
 
@@ -46,9 +54,10 @@ def with_spans(docs: DataFrame, spans: DataFrame, text: str, into: str) -> DataF
     texts share one entry, so copies add no rows to the join's other side.
     """
     per_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("s"))
-    per_text = per_text.select(F.col("key").alias("__key"), merged("s").alias("__spans"))
-    keyed = docs.withColumn("__key", text_key(text)).join(per_text, "__key", "left")
-    return keyed.withColumn(into, F.coalesce("__spans", F.array().cast(SPANS))).drop("__key", "__spans")
+    key, found = unused(docs, "__key", into), unused(docs, "__spans", into)
+    per_text = per_text.select(F.col("key").alias(key), merged("s").alias(found))
+    keyed = docs.withColumn(key, text_key(text)).join(per_text, key, "left")
+    return keyed.withColumn(into, F.coalesce(found, F.array().cast(SPANS))).drop(key, found)
 
 
 def flagged_runs(flags: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

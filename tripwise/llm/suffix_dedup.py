@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import WHITE_SPACE, sliding_min, slices, span_hashes, text_bytes, window_hashes
-from tripwise.llm.spans import flagged_runs, text_key, with_spans
+from tripwise.llm.spans import flagged_runs, text_key, unused, with_spans
 from tripwise.session import materialised
 
 ANCHOR_BYTES = 32
@@ -44,16 +44,17 @@ def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text", int
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"strings need at least {ANCHOR_BYTES} bytes")
-    keyed = docs.withColumn("__key", text_key(text))
-    texts = keyed.select(F.col("__key").alias("key"), F.col(text).alias("text"))
+    key, anchors = unused(docs, "__key", into), unused(docs, "__runs")
+    keyed = docs.withColumn(key, text_key(text))
+    texts = keyed.select(F.col(key).alias("key"), F.col(text).alias("text"))
     runs = materialised(texts.where(F.octet_length("text") >= length).mapInArrow(lambda batches: _runs(batches, length), _RUNS), "anchors")
     # copies of a text have the same anchors at the same places, which count as one
     place = F.xxhash64("key", "start")
     found = runs.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("again").alias("again"))
-    wanted = runs.join(found.where("a <> b OR again").select("anchor"), "anchor").groupBy(F.col("key").alias("__key"))
-    wanted = wanted.agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("__runs"))
+    wanted = runs.join(found.where("a <> b OR again").select("anchor"), "anchor").groupBy(F.col("key").alias(key))
+    wanted = wanted.agg(F.collect_set(F.struct("anchor", "start", "windows")).alias(anchors))
     # the same columns are shuffled by the same key here and in with_spans, so Spark shuffles the texts once
-    passages = keyed.join(wanted, "__key", "left").mapInArrow(lambda batches: _passages(batches, text, length), _PASSAGES)
+    passages = keyed.join(wanted, key, "left").mapInArrow(lambda batches: _passages(batches, text, key, anchors, length), _PASSAGES)
     spans = passages.repartition("anchor").sortWithinPartitions("anchor", "key", "start").mapInArrow(lambda batches: _repeats(batches, length), "key binary, start int, end int")
     copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where((F.col("n") > 1) & (F.col("end") >= length))
     return with_spans(docs, spans.union(copies.select("key", F.lit(0), "end")), text, into)
@@ -86,23 +87,23 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             })
 
 
-def _passages(batches: Iterator[pa.RecordBatch], text: str, length: int) -> Iterator[pa.RecordBatch]:
+def _passages(batches: Iterator[pa.RecordBatch], text: str, key: str, anchors: str, length: int) -> Iterator[pa.RecordBatch]:
     """The bytes under the windows of each run.  Copies of a text follow each other after a sorted join; the first is enough."""
     last = None
     for batch in batches:
-        keys = batch.column("__key").to_pylist()
-        fresh = [key != before for key, before in zip(keys, [last, *keys])]
+        keys = batch.column(key).to_pylist()
+        fresh = [own != before for own, before in zip(keys, [last, *keys])]
         last = keys[-1] if keys else last
-        batch = batch.filter(pa.compute.and_(pa.array(fresh, type=pa.bool_()), batch.column("__runs").is_valid()))
+        batch = batch.filter(pa.compute.and_(pa.array(fresh, type=pa.bool_()), batch.column(anchors).is_valid()))
         for rows in slices(batch, text):
-            runs = rows.column("__runs")
+            runs = rows.column(anchors)
             owner = np.repeat(np.arange(rows.num_rows), np.asarray(pa.compute.list_value_length(runs)))
             anchor, start, windows = runs.flatten().flatten()
             raw, at = text_bytes(rows.column(text))
             raw, begins = raw.tobytes(), at[owner] + np.asarray(start)
             ends = begins + np.asarray(windows) + length - 1
             yield pa.record_batch({
-                "anchor": anchor, "key": rows.column("__key").take(pa.array(owner)), "start": start, "windows": windows,
+                "anchor": anchor, "key": rows.column(key).take(pa.array(owner)), "start": start, "windows": windows,
                 "passage": pa.array([raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())], type=pa.binary()),
             })
 
