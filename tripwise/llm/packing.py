@@ -63,8 +63,9 @@ def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, tex
         encode = _encoding(ranks_file).encode_ordinary
         return pa.array([_cut(np.array([*encode(t or ""), end_id], dtype="<u4"), length) for rows in slices(pa.record_batch({"t": texts}), "t") for t in rows.column(0).to_pylist()], type=kind)
 
-    column = F.arrow_udf(pieces, "array<struct<piece:int,start:long,length:long,ids_crc32:long>>")(F.col(text))
-    return docs.withColumn("__pieces", column).drop(text).select("*", F.inline("__pieces")).drop("__pieces")
+    # if it were deterministic, Spark would tokenise twice: once only to skip documents without pieces
+    column = F.arrow_udf(pieces, "array<struct<piece:int,start:long,length:long,ids_crc32:long>>").asNondeterministic()
+    return docs.withColumn("__pieces", column(F.col(text))).drop(text).select("*", F.inline("__pieces")).drop("__pieces")
 
 
 def _cut(ids: np.ndarray, length: int) -> list[dict[str, int]]:
