@@ -131,7 +131,8 @@ def style_tree(pages: DataFrame, host: str, html_col: str = "html") -> DataFrame
         kind = pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64()}))
         return pa.array([[{"node": _hash(path), "text": _hash(line)} for path, line in blocks(p)] for p in column.to_pylist()], type=kind)
 
-    seen = F.arrow_udf(nodes, "array<struct<node:long,text:long>>")(F.col(html_col))
+    # if it were deterministic, Spark would parse twice: once only to skip pages without nodes
+    seen = F.arrow_udf(nodes, "array<struct<node:long,text:long>>").asNondeterministic()(F.col(html_col))
     laid = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.xxhash64(html_col).alias("page"), seen.alias("b"))
     texts = materialised(laid.select("host", "page", F.explode("b").alias("b")).groupBy("host", "page", "b.node", "b.text").agg(F.count("*").alias("n")), "style-tree")
 
