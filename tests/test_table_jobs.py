@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tripwise.jobs.incremental import build_outputs
 from tripwise.jobs.tables import backfill, write_clean_transport, write_deduplicated, write_quarantine
+from tripwise.plans import backfill as backfill_plans
 from tripwise.sources.files import read_batches
 from tripwise.sources.tables import trip_records, trips
 
@@ -35,6 +37,35 @@ def test_quarantine_split_accounts_for_every_row(spark):
     assert held["reasons"] == ["bad_clock", "bad_delay", "bad_passengers", "bad_type", "null_field"]
 
 
+def test_quarantine_replaces_files_given_again_and_keeps_others(spark):
+    root = tempfile.mkdtemp(prefix="tripwise-q-")
+    january = _records(spark).filter("source_file like '%2021_01.csv'")
+    february = _records(spark).filter("source_file like '%2021_02.csv'")
+    assert write_quarantine(spark, january, f"{root}/clean", f"{root}/quarantine")["quarantined"] == 1
+    assert write_quarantine(spark, february, f"{root}/clean", f"{root}/quarantine")["clean"] == 1
+    assert write_quarantine(spark, january.filter("TransportType <> 'bus'"), f"{root}/clean", f"{root}/quarantine")["quarantined"] == 0
+    assert spark.read.parquet(f"{root}/clean").count() == 4
+
+
+def test_clean_table_follows_a_trip_into_another_batch(spark):
+    root = tempfile.mkdtemp(prefix="tripwise-d-")
+    lines = _records(spark).withColumn("batch", F.regexp_extract("source_file", r"^(?:raw)?([^.]*)", 1))
+    write_clean_transport(spark, lines, f"{root}/clean")
+    write_clean_transport(spark, lines.filter("batch <> 'TransportDataOf_2021_01'"), f"{root}/clean")
+    assert [r["batch"] for r in read_batches(spark, f"{root}/clean").collect()] == ["TransportDataOf_2021_02"]
+
+
+def test_monthly_files_are_ingested_again(spark, sf0001):
+    made = {r["batch"]: r for r in backfill_plans.monthly_files_to_tables(spark, sf0001).collect()}
+    split = trips(spark, sf0001).filter("Date is not null").withColumn("batch", F.date_format("Date", "'TransportDataOf_'yyyy_MM"))
+    transport, peaks, routes = build_outputs(split)
+    durations = {r["batch"]: (r["n"], r["d"]) for r in transport.groupBy("batch").agg(F.count("*").alias("n"), F.sum("Duration").alias("d")).collect()}
+    assert {b: (r["trips"], r["total_duration"]) for b, r in made.items()} == durations
+    for table, column in ((peaks, "hours"), (peaks.filter("Peak_hour"), "peak_hours"), (routes, "routes")):
+        counts = {r["batch"]: r["count"] for r in table.groupBy("batch").count().collect()}
+        assert {b: r[column] for b, r in made.items()} == {b: counts.get(b, 0) for b in made}
+
+
 def test_dedupe_and_clean_table(spark):
     root = tempfile.mkdtemp(prefix="tripwise-d-")
     lines = _records(spark).withColumn("batch", F.regexp_extract("source_file", r"^(?:raw)?([^.]*)", 1))
@@ -48,7 +79,7 @@ def test_dedupe_and_clean_table(spark):
     assert {r["batch"] for r in clean.collect()} == {"TransportDataOf_2021_01"}
 
 
-def test_backfill_matches_queries_and_rebuilds_one_batch(spark, sf0001):
+def test_backfill_matches_queries_and_is_stable_when_written_again(spark, sf0001):
     root = tempfile.mkdtemp(prefix="tripwise-b-")
     data = trips(spark, sf0001)
     backfill(spark, data, f"{root}/out")
@@ -56,7 +87,7 @@ def test_backfill_matches_queries_and_rebuilds_one_batch(spark, sf0001):
     assert read_batches(spark, f"{root}/out/routes").agg(F.sum("Trips")).first()[0] == data.count()
     write_clean_transport(spark, data, f"{root}/clean")
     before = {r["batch"]: r["count"] for r in read_batches(spark, f"{root}/clean").groupBy("batch").count().collect()}
-    write_clean_transport(spark, data, f"{root}/clean", ["TransportDataOf_2022_09"])
+    write_clean_transport(spark, data, f"{root}/clean")
     after = {r["batch"]: r["count"] for r in read_batches(spark, f"{root}/clean").groupBy("batch").count().collect()}
     assert before == after
     assert trip_records(spark, sf0001).count() >= data.count()

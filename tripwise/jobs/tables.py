@@ -7,16 +7,14 @@ exactly the partitions it writes and leaves the rest alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.jobs.incremental import write_outputs
 from tripwise.operators import quality as q
 from tripwise.schema import TRIP_COLUMNS
-from tripwise.session import checkpoint_root
-from tripwise.sources.files import monthly_raw_sink, write_batches
+from tripwise.session import materialised, work_folder
+from tripwise.sources.files import monthly_raw_sink, path_exists, read_batches, write_batches
 
 
 class RowCountMismatch(RuntimeError):
@@ -28,23 +26,32 @@ def backfill(spark: SparkSession, trips: DataFrame, out_root: str, mode: str = "
     write_outputs(spark, trips, out_root, mode, fmt)
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written by batch to a new folder of the shared work folder, and read back from there."""
+    path = work_folder(table.sparkSession, name)
+    write_batches(table, path)
+    return read_batches(table.sparkSession, path, schema=table.schema).select(table.columns)
+
+
 def write_quarantine(spark: SparkSession, records: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
     """Splits trip lines into valid rows and rows with the rules they break.
 
     Valid rows go to ``clean_path``, the others with ``reasons`` to
     ``quarantine_path``, both partitioned by ``source_file``.  The validated
-    rows are checkpointed once so both writes and the count check read the
-    same rows; the job fails if clean plus quarantined rows differ from the input.
+    rows are written once so both writes and the count check read the same rows.
+    Files of earlier runs stay as they are, and files given again are replaced; the
+    job fails if the clean plus quarantined rows of this run's files differ from the input.
     """
-    checkpoint_root(spark)
-    validated = q.validate(records).select(*TRIP_COLUMNS, "source_file", "valid", "reasons").checkpoint(eager=True)
+    validated = materialised(q.validate(records).select(*TRIP_COLUMNS, "source_file", "valid", "reasons"), "validated")
+    files = [r[0] for r in validated.select("source_file").distinct().collect()]
     total = validated.count()
     valid = validated.filter(F.col("valid")).drop("valid", "reasons")
     flagged = validated.filter(~F.col("valid")).drop("valid")
-    write_batches(valid, clean_path, partition_col="source_file")
-    write_batches(flagged, quarantine_path, partition_col="source_file")
-    kept = spark.read.parquet(clean_path).count()
-    held = spark.read.parquet(quarantine_path).count() if flagged.limit(1).count() else 0
+    write_batches(valid, clean_path, partition_col="source_file", batches=files)
+    write_batches(flagged, quarantine_path, partition_col="source_file", batches=files)
+    of_this_run = F.col("source_file").isin(files)
+    kept = read_batches(spark, clean_path, schema=valid.schema).filter(of_this_run).count()
+    held = read_batches(spark, quarantine_path, schema=flagged.schema).filter(of_this_run).count()
     if kept + held != total:
         raise RowCountMismatch(f"{kept} clean + {held} quarantined rows for {total} input rows")
     return {"input": total, "clean": kept, "quarantined": held}
@@ -55,16 +62,18 @@ def write_deduplicated(spark: SparkSession, trips: DataFrame, path: str) -> None
     write_batches(q.dedupe(trips).select(*TRIP_COLUMNS, "batch", "copies"), path)
 
 
-def write_clean_transport(spark: SparkSession, trips: DataFrame, path: str, batches: Sequence[str] | None = None) -> None:
-    """Writes the clean trip table, or rebuilds only ``batches`` when their files changed.
+def write_clean_transport(spark: SparkSession, trips: DataFrame, path: str) -> None:
+    """Writes the clean trip table, replacing every batch.
 
-    Deduplication looks across all files, so the table is always derived from
-    every trip; only the partitions written are restricted.
+    A trip stands in the smallest batch that holds it, so a changed file can move trips
+    of other batches too: the table is always written whole, and a batch left without
+    trips becomes empty.
     """
-    table = q.clean_transport(trips)
-    if batches is not None:
-        table = table.filter(F.col("batch").isin(list(batches)))
-    write_batches(table, path)
+    table = materialised(q.clean_transport(trips), "clean")
+    earlier = []
+    if path_exists(spark, path):
+        earlier = [r[0] for r in read_batches(spark, path, schema=table.schema).select("batch").distinct().collect()]
+    write_batches(table, path, batches=earlier)
 
 
 def write_monthly_split(trips: DataFrame, path: str) -> None:

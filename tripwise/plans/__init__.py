@@ -23,6 +23,7 @@ QUERIES = {
                 "routes_as_coded",
                 "route_stats_all_time",
                 "peak_hours_all_time",
+                "monthly_files_to_tables",
             ),
         ),
         (

@@ -10,7 +10,7 @@ from tripwise.operators import generate as g
 from tripwise.operators import manifest as m
 from tripwise.schema import RAW_SCHEMA, TRIP_COLUMNS
 from tripwise.session import work_folder
-from tripwise.sources.files import monthly_raw_sink
+from tripwise.sources.files import monthly_raw_sink, read_batches
 from tripwise.sources.tables import raw_files, trips, weather_days
 
 RAW_WITH_BATCH = T.StructType([*RAW_SCHEMA.fields, T.StructField("batch", T.StringType())])
@@ -46,7 +46,7 @@ def generate_monthly_raw_files(spark: SparkSession, data_dir: str, seed: int = 4
     generated = g.apply_disruptions(g.generate_trips(slots, seed), weather, seed)
     out = f"{work_folder(spark, 'generated')}/raw"
     monthly_raw_sink(generated.select(*TRIP_COLUMNS), out, "csv")
-    return spark.read.option("header", True).schema(RAW_WITH_BATCH).csv(out)
+    return read_batches(spark, out, "csv", schema=RAW_WITH_BATCH)
 
 
 def apply_disruptions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions.batches import base_name, batch_key, month_batch_key
+from tripwise.functions.batches import month_batch_key
 from tripwise.schema import RAW_SCHEMA, TRIP_COLUMNS
 
 
@@ -38,14 +38,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema=RAW_SCHEMA) -> DataFrame:
+#: Stands for null in the CSV files written here, so that empty text stays empty text.
+NULL_MARKER = "\\N"
+
+
+def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema=RAW_SCHEMA, null_value: str | None = None) -> DataFrame:
     """Reads header CSV files with a fixed schema, clocks as text.
 
     The header is checked against the schema (``enforceSchema`` off), so a file
     whose columns are reordered fails instead of being bound by position.
-    Pass ``schema=None`` to infer types instead.
+    Pass ``schema=None`` to infer types instead.  ``null_value`` is the files' null
+    marker, if they have one.
     """
     reader = spark.read.option("header", True)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -54,7 +61,7 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema=RAW_SCHEMA)
 
 
 def entry_of(file_path_col, root_uri: str, encoded: bool = True):
-    """Name of the zone entry a file belongs to: the first path component below the root.
+    """Folder or file name of the zone entry a file belongs to: the first path component below the root.
 
     ``_metadata.file_path`` is URL-encoded while the binary-file source's
     ``path`` is not; ``encoded`` says which one is given.
@@ -64,10 +71,16 @@ def entry_of(file_path_col, root_uri: str, encoded: bool = True):
     return F.try_url_decode(first) if encoded else first
 
 
+def raw_file_name(entry):
+    """File name of a zone entry; a folder ``batch=K``, as batch writers make it, is the raw file of batch K."""
+    return F.when(entry.startswith("batch="), F.concat(F.lit("raw"), F.substring_index(entry, "=", -1), F.lit(".csv"))).otherwise(entry)
+
+
 class CsvZone:
-    """A folder of raw CSV trip files."""
+    """A folder of raw CSV trip files; ``null_value`` is their null marker, if they have one."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=RAW_SCHEMA):
+    def __init__(self, spark: SparkSession, root: str, schema=RAW_SCHEMA, null_value: str | None = None):
+        self.null_value = null_value
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -87,14 +100,14 @@ class CsvZone:
             .load(self.root)
             .select("path", "modificationTime", "length")
         )
-        entries = files.withColumn("file_name", entry_of(F.col("path"), root_uri, encoded=False))
-        return entries.groupBy("file_name").agg(
+        entries = files.withColumn("entry", entry_of(F.col("path"), root_uri, encoded=False))
+        return entries.groupBy("entry").agg(
             F.min("modificationTime").alias("landed_at"),
             F.max("modificationTime").alias("modified_at"),
             F.sum("length").alias("size"),
         ).select(
-            F.concat(F.lit(self.root + "/"), F.col("file_name")).alias("file_path"),
-            "file_name",
+            F.concat(F.lit(self.root + "/"), F.col("entry")).alias("file_path"),
+            raw_file_name(F.col("entry")).alias("file_name"),
             "landed_at",
             "modified_at",
             "size",
@@ -107,16 +120,17 @@ class CsvZone:
             schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("source_file", T.StringType())])
             return self.spark.createDataFrame([], schema)
         root_uri = qualify(self.spark, self.root)
-        df = csv_scan(self.spark, paths, self.schema)
-        return df.withColumn("source_file", entry_of(F.col("_metadata.file_path"), root_uri))
+        df = csv_scan(self.spark, paths, self.schema, self.null_value)
+        return df.withColumn("source_file", raw_file_name(entry_of(F.col("_metadata.file_path"), root_uri)))
 
     def scan(self) -> DataFrame:
         """Every trip line of the zone with ``source_file``."""
         root_uri = qualify(self.spark, self.root)
-        df = self.spark.read.option("header", True).schema(self.schema).option("enforceSchema", False).option(
-            "recursiveFileLookup", True
-        ).csv(self.root)
-        return df.withColumn("source_file", entry_of(F.col("_metadata.file_path"), root_uri))
+        reader = self.spark.read.option("header", True).schema(self.schema).option("enforceSchema", False)
+        if self.null_value is not None:
+            reader = reader.option("nullValue", self.null_value)
+        df = reader.option("recursiveFileLookup", True).csv(self.root)
+        return df.withColumn("source_file", raw_file_name(entry_of(F.col("_metadata.file_path"), root_uri)))
 
 
 class TableZone:
@@ -163,7 +177,7 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
         .format(fmt)
     )
     if fmt == "csv":
-        writer = exact_csv(writer)
+        writer = exact_csv(writer, NULL_MARKER)
     writer.save(path)
     escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
     earlier = [b for b in batches if path_exists(df.sparkSession, f"{path}/{partition_col}={escape(b)}")]
@@ -180,11 +194,13 @@ def read_batches(
 
     With ``schema`` given, an output that has no rows yet reads as empty.
     """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", True)
+        reader = reader.option("header", True).option("inferSchema", schema is None).option("nullValue", NULL_MARKER)
     df = reader.load(path)
     if batches is not None:
         df = df.filter(F.col("batch").isin(list(batches)))
@@ -197,13 +213,6 @@ def monthly_raw_sink(trips: DataFrame, path: str, fmt: str = "csv") -> None:
     write_batches(monthly, path, fmt)
 
 
-def batch_of_path(path_col="_metadata.file_path"):
-    """Batch key of a file read from a zone: a ``batch=`` folder if present, otherwise the file name."""
-    p = F.col(path_col) if isinstance(path_col, str) else path_col
-    folder = F.regexp_extract(p, r"/batch=([^/]+)/[^/]*$", 1)
-    return F.when(folder != "", F.try_url_decode(folder)).otherwise(batch_key(base_name(p)))
-
-
 def file_manifest(spark: SparkSession, zone_root: str) -> DataFrame:
     """The entries of a raw zone folder as a table (see :meth:`CsvZone.listing`)."""
     return CsvZone(spark, zone_root).listing()
