@@ -4,7 +4,22 @@ from __future__ import annotations
 
 import pytest
 
+from tripwise.jobs.incremental import build_outputs
+from tripwise.operators.quality import dedupe
 from tripwise.plans import QUERIES
+from tripwise.sources.tables import trips
+
+# These tables are written by their queries, so what is looked at is the plan that computes them.
+WRITTEN = {
+    "transport_backfill": lambda lines: build_outputs(lines)[0],
+    "peakhour_backfill": lambda lines: build_outputs(lines)[1],
+    "routes_backfill": lambda lines: build_outputs(lines)[2],
+    "dedupe_raw_trips": dedupe,
+}
+
+
+def _computed(spark, data_dir: str, name: str):
+    return WRITTEN[name](trips(spark, data_dir)) if name in WRITTEN else QUERIES[name](spark, data_dir)
 
 
 def _plan(df) -> str:
@@ -15,13 +30,13 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["transport_backfill", "peakhour_backfill", "routes_backfill", "route_stats_all_time", "peak_hours_all_time", "dedupe_raw_trips", "route_headway_gaps", "delay_percentiles_by_route"])
 def test_no_python_and_one_scan(spark, sf0001, name):
-    plan = _plan(QUERIES[name](spark, sf0001))
+    plan = _plan(_computed(spark, sf0001, name))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("FileScan parquet") == 1 or plan.count("Scan parquet") == 1, plan
 
 
 def test_filter_pushdown_and_column_pruning(spark, sf0001):
-    df = QUERIES["routes_backfill"](spark, sf0001)
+    df = _computed(spark, sf0001, "routes_backfill")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringEndsWith(source_file,.csv)" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
