@@ -196,7 +196,8 @@ def _scan_with(automaton: Broadcast):
         found = [x for rows in slices(batch, "text") for x in _scan(automaton.value, rows.column("text"), rows.column("before").to_pylist())]
         return pa.array(found, type=kind)
 
-    return F.arrow_udf(scan, FOUND)
+    # if it were deterministic, a filter on the result would scan every text again
+    return F.arrow_udf(scan, FOUND).asNondeterministic()
 
 
 def _scan(automaton: ItemAutomaton, texts: pa.Array, before: list[dict | None]) -> list[dict]:

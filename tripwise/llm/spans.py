@@ -14,8 +14,8 @@ SPANS = "array<struct<start:int,end:int>>"
 
 
 def column_function(returns: str) -> Callable[[Callable], Callable[..., Column]]:
-    """Turn a function of pandas series into one of columns.  The Spark function is made per call, so that workers can import the module."""
-    return lambda function: lambda *columns: F.pandas_udf(function, returns)(*columns)
+    """Turn a function of pandas series into one of columns.  The Spark function is made per call, so that workers can import the module, and declared nondeterministic, so that filters on its result do not run it again."""
+    return lambda function: lambda *columns: F.pandas_udf(function, returns).asNondeterministic()(*columns)
 
 
 def text_key(text: str | Column) -> Column:
