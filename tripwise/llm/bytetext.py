@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -19,12 +20,23 @@ WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text handled at once; a longer text is handled alone and whole.
 SLICE_BYTES = 250_000
+#: Bytes of rows that Spark hands to a Python worker at once; a longer row goes alone.
+BATCH_BYTES = 4 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 _powers: dict[tuple[int, bool], np.ndarray] = {}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches by their size, for this session from now on.
+
+    Spark counts only rows by default.  With long texts a batch, its copy in the
+    executor and what the worker keeps of it would grow with the texts' length.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Row slices of ``batch`` whose ``column`` holds about ``limit`` bytes; each row stays whole."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)

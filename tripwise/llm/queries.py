@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import decontaminate, language_crf, line_quality, main_text, packing, sharding, simhash_dedup, spans, substring_dedup, suffix_dedup, warc_archive
+from tripwise.llm.bytetext import bound_batches
 from tripwise.session import work_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
