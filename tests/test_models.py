@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.functions.delays import delay_category
-from tripwise.operators.models import cluster_profiles, hourly_boarding_profiles, linear_trend_forecast
+from tripwise.operators.models import anomaly_scores, cluster_profiles, hourly_boarding_profiles, linear_trend_forecast, monthly_route_passengers
+from tripwise.operators.quality import standardize_text_values
 from tripwise.plans import QUERIES
 from tripwise.plans import models
 from tripwise.sources.tables import trips
@@ -83,7 +84,8 @@ def test_trend_forecast_matches_least_squares(spark):
 
 
 def test_clusters_are_a_kmeans_fixed_point(spark, sf001):
-    profiles = hourly_boarding_profiles(trips(spark, sf001)).toPandas()
+    data = trips(spark, sf001)
+    profiles = hourly_boarding_profiles(data, standardize_text_values(data)).toPandas()
     clusters = cluster_profiles(spark.createDataFrame(profiles), k=5).toPandas()
     merged = profiles.merge(clusters[["station", "cluster"]], on="station")
     cols = [f"h{h}" for h in range(24)]
@@ -103,3 +105,33 @@ def test_anomaly_scores_match_group_statistics(spark, sf0001):
     merged = merged[merged["std"] > 0]
     expected = (merged["Delay"] - merged["mean"]) / merged["std"]
     assert np.allclose(merged["z_delay"].astype(float), expected, atol=1e-9)
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark, sf001):
+    data = trips(spark, sf001)
+    monthly = monthly_route_passengers(data, standardize_text_values(data), "2022-01-01", "2024-12-01").cache()
+    truth = {(r["Route"], r["month_start"].strftime("%Y_%m")): r["passengers"] for r in monthly.collect()}
+    model = naive = 0.0
+    for last in ("2024-03-01", "2024-06-01", "2024-09-01"):
+        for r in linear_trend_forecast(monthly, last_month=last).collect():
+            actual = truth.get((r["Route"], r["month"]), 0)
+            model += abs(r["forecast_passengers"] - actual)
+            naive += abs(truth.get((r["Route"], last[:7].replace("-", "_")), 0) - actual)
+    assert model < naive
+
+
+def test_misspelt_names_and_uncounted_loads(spark):
+    # Made-up trips: one route and station in three spellings, two loads that nobody counted.
+    rows = [("M2", "Old Quay", 40), ("M2", "Old Quay", 60), ("m2", "OLD QUAY", 50), ("M2 ", "Old Quay ", 99999), ("M2", "Old Quay", -1)]
+    data = spark.createDataFrame(
+        [(datetime.date(2024, 1, 5), "Bus", r, "08:00", "08:30", p, s, s, 1, "b") for r, s, p in rows],
+        "Date date, TransportType string, Route string, DepartureTime string, ArrivalTime string, Passengers int, "
+        "DepartureStation string, ArrivalStation string, Delay int, batch string",
+    )
+    names = standardize_text_values(data)
+    monthly = monthly_route_passengers(data, names, "2024-01-01", "2024-01-01").collect()
+    assert [(r["Route"], r["passengers"]) for r in monthly] == [("M2", 150)]
+    profile = hourly_boarding_profiles(data, names).collect()
+    assert [(r["station"], r["trips"], r["h8"]) for r in profile] == [("Old Quay", 5, 1.0)]
+    scores = {r["Passengers"]: r["z_passengers"] for r in anomaly_scores(data).filter("Route = 'M2'").collect()}
+    assert scores[-1] < -3 and abs(scores[40]) < 1

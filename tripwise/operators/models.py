@@ -24,6 +24,19 @@ from tripwise.schema import TRIP_COLUMNS
 
 # Largest statistics table joined back to trips by broadcast; larger ones use a shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
+# Loads outside this range are recording errors: -1 and 99999 mean that nobody counted.
+LOAD_RANGE = (0, 10_000)
+
+
+def counted_load() -> Column:
+    """The trip's passengers, null if they were not counted."""
+    return F.when(F.col("Passengers").between(*LOAD_RANGE), F.col("Passengers"))
+
+
+def _named(df: DataFrame, spellings: DataFrame, field: str, column: str) -> DataFrame:
+    """``df`` with ``column`` in its canonical spelling (see ``quality.standardize_text_values``)."""
+    names = spellings.filter(F.col("field") == field).select(F.col("raw").alias(column), "canonical")
+    return df.join(names, column).withColumn(column, F.col("canonical")).drop("canonical")
 
 
 def features(trips: DataFrame, weather: DataFrame) -> DataFrame:
@@ -102,51 +115,65 @@ def _attach(scored: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return scored.join(right, keys, "left")
 
 
-def monthly_route_passengers(trips: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """Passengers per route and service month within ``first_month``..``last_month`` (``yyyy-MM-01``)."""
+def monthly_route_passengers(trips: DataFrame, spellings: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Passengers per route and service month within ``first_month``..``last_month`` (``yyyy-MM-01``).
+
+    A trip whose load was not counted adds nothing.  Trips are summed per spelling
+    before those are brought together, so the join sees few rows.
+    """
     start = F.trunc("Date", "month")
-    return (
+    per_spelling = (
         trips.filter(F.col("Route").isNotNull() & F.col("Date").isNotNull())
         .filter(start.between(F.lit(first_month).cast("date"), F.lit(last_month).cast("date")))
         .groupBy("Route", start.alias("month_start"))
-        .agg(F.coalesce(F.sum(F.col("Passengers").cast("long")), F.lit(0)).alias("passengers"))
+        .agg(F.sum(counted_load().cast("long")).alias("p"))
     )
+    named = _named(per_spelling, spellings, "Route", "Route")
+    return named.groupBy("Route", "month_start").agg(F.coalesce(F.sum("p"), F.lit(0)).alias("passengers"))
 
 
-def linear_trend_forecast(monthly: DataFrame, horizon: int = 3, history: int = 24) -> DataFrame:
-    """Per route: least-squares trend over its last ``history`` months, extended ``horizon`` months ahead."""
-    t = (F.year("month_start") * 12 + F.month("month_start")).cast("double")
-    indexed = monthly.withColumn("t", t)
-    latest = indexed.groupBy("Route").agg(F.max("t").alias("t_last"))
-    recent = indexed.join(latest, "Route").filter(F.col("t") > F.col("t_last") - history)
-    fit = recent.groupBy("Route").agg(
-        F.regr_slope("passengers", "t").alias("slope"),
-        F.regr_intercept("passengers", "t").alias("intercept"),
-        F.avg("passengers").alias("mean_passengers"),
-        F.max("t").alias("t_last"),
-        F.max("month_start").alias("last_month"),
-        F.count(F.lit(1)).alias("months_used"),
+def linear_trend_forecast(monthly: DataFrame, horizon: int = 3, history: int = 24, last_month: str | None = None) -> DataFrame:
+    """Per route: least-squares trend over the ``history`` months up to ``last_month``, extended ``horizon`` months ahead.
+
+    All routes are forecast for the same months, those after ``last_month`` (default:
+    the latest in ``monthly``).  A route without trips in that history no longer
+    runs and is forecast at zero.
+    """
+    last = F.lit(last_month or monthly.agg(F.max("month_start")).first()[0]).cast("date")
+    number = lambda day: (F.year(day) * 12 + F.month(day)).cast("double")
+    recent = number("month_start") > number(last) - history
+    t, p = F.when(recent, number("month_start") - number(last)), F.when(recent, F.col("passengers"))
+    fit = monthly.filter(F.col("month_start") <= last).groupBy("Route").agg(
+        F.regr_slope(p, t).alias("slope"),
+        F.regr_intercept(p, t).alias("intercept"),
+        F.avg(p).alias("mean_passengers"),
+        F.count(p).alias("months_used"),
     )
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    estimate = F.coalesce(F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("h")), F.col("mean_passengers"))
+    estimate = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h"), F.col("mean_passengers"), F.lit(0.0))
     return ahead.select(
         "Route",
-        month_key(F.add_months("last_month", F.col("h"))).alias("month"),
+        month_key(F.add_months(last, F.col("h"))).alias("month"),
         F.col("h").alias("horizon"),
         F.greatest(estimate, F.lit(0.0)).alias("forecast_passengers"),
         "months_used",
     )
 
 
-def hourly_boarding_profiles(trips: DataFrame) -> DataFrame:
-    """Per departure station: share of its boardings in each hour (``h0``..``h23``) and its trips."""
-    kept = trips.filter(F.col("DepartureStation").isNotNull()).select(
-        F.col("DepartureStation").alias("station"),
-        clock_hour("DepartureTime").alias("hour"),
-        F.greatest(F.coalesce(F.col("Passengers"), F.lit(0)), F.lit(0)).cast("long").alias("p"),
-    ).filter(F.col("hour").isNotNull())
+def hourly_boarding_profiles(trips: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Per departure station: share of its boardings in each hour (``h0``..``h23``) and its trips.
+
+    A trip whose load was not counted is one of the station's trips but boards nobody.
+    """
+    hourly = (
+        trips.select(F.col("DepartureStation").alias("station"), clock_hour("DepartureTime").alias("hour"), counted_load().cast("long").alias("p"))
+        .filter(F.col("station").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("station", "hour")
+        .agg(F.coalesce(F.sum("p"), F.lit(0)).alias("p"), F.count(F.lit(1)).alias("n"))
+    )
+    kept = _named(hourly, spellings, "Station", "station")
     per_hour = kept.groupBy("station").pivot("hour", list(range(24))).agg(F.sum("p"))
-    totals = kept.groupBy("station").agg(F.sum("p").alias("boarded"), F.count(F.lit(1)).alias("trips"))
+    totals = kept.groupBy("station").agg(F.sum("p").alias("boarded"), F.sum("n").alias("trips"))
     hours = [str(h) for h in range(24)]
     joined = per_hour.join(totals, "station")
     shares = [
@@ -169,7 +196,8 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
 
     Per (Route, departure hour) the mean and standard deviation of each measure
     are aggregated, then joined back; a trip's score is the root of the summed
-    squared z-scores of the measures it has.  The statistics table has one row
+    squared z-scores of the measures it has.  Loads that nobody counted are left out
+    of the statistics, so they stand out instead of hiding others.  The statistics table has one row
     per route and hour and is broadcast only when its size is checked small,
     so the hot route never funnels its trips into one join task.
     """
@@ -178,8 +206,9 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     )
     measures = {"Delay": "z_delay", "Duration": "z_duration", "Passengers": "z_passengers"}
     keys = ["Route", "DepartureHour"]
+    usual = {m: counted_load() if m == "Passengers" else F.col(m) for m in measures}
     stats = base.groupBy(*keys).agg(
-        *[F.avg(m).alias(f"_mean_{m}") for m in measures], *[F.stddev_samp(m).alias(f"_sd_{m}") for m in measures]
+        *[F.avg(c).alias(f"_mean_{m}") for m, c in usual.items()], *[F.stddev_samp(c).alias(f"_sd_{m}") for m, c in usual.items()]
     )
     n = stats.count()
     right = F.broadcast(stats) if n <= MAX_BROADCAST_ROWS else stats

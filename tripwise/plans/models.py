@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwise.operators import manifest as m
 from tripwise.operators import models as md
+from tripwise.operators.quality import standardize_text_values
 from tripwise.sources.tables import raw_files, trips, weather_days
 
 # The last six months of the data are held out and predicted; earlier trips train the models.
@@ -42,13 +43,15 @@ def passenger_demand_forecast(spark: SparkSession, data_dir: str, horizon: int =
     months = m.monthly_files(m.data_files(raw_files(spark, data_dir))).agg(
         F.min("file_month").alias("lo"), F.max("file_month").alias("hi")
     ).first()
-    monthly = md.monthly_route_passengers(trips(spark, data_dir), str(months["lo"]), str(months["hi"]))
-    return md.linear_trend_forecast(monthly, horizon)
+    data = trips(spark, data_dir)
+    monthly = md.monthly_route_passengers(data, standardize_text_values(data), str(months["lo"]), str(months["hi"]))
+    return md.linear_trend_forecast(monthly, horizon, last_month=str(months["hi"]))
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Groups departure stations into ``k`` clusters by their hourly boarding profile."""
-    return md.cluster_profiles(md.hourly_boarding_profiles(trips(spark, data_dir)), k)
+    data = trips(spark, data_dir)
+    return md.cluster_profiles(md.hourly_boarding_profiles(data, standardize_text_values(data)), k)
 
 
 def anomalous_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
