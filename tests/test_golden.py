@@ -93,3 +93,11 @@ def test_rounding_is_half_away_from_zero(spark):
         [(datetime.date(2021, 1, 1), "Bus", "R", "08:00", "08:10", p, "A", "B", 0) for p in (1, 1, 2)], RAW_SCHEMA
     ).withColumn("batch", F.lit("b"))
     assert [r["Peak_hour"] for r in peak_hours(tie).collect()] == [False]
+
+
+def test_timestamp_clocks_give_the_same_peak_hours(golden):
+    timed = golden.withColumn("DepartureTime", F.concat(F.lit("2024-01-05 "), "DepartureTime").try_cast("timestamp"))
+    kept = golden.filter(F.concat(F.lit("2024-01-05 "), "DepartureTime").try_cast("timestamp").isNotNull())
+    expected = {tuple(r) for r in peak_hours(kept).collect()}
+    assert expected == {tuple(r) for r in peak_hours(timed.filter(F.col("DepartureTime").isNotNull())).collect()}
+    assert {hour for _, hour, *_ in expected} != {None}

@@ -10,15 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from tripwise.functions.clocks import departure_hour
 
 
+def _clock_text(df: DataFrame, column: str) -> Column:
+    """The clock as ``HH:mm`` text; Spark infers timestamps when it reads clocks from CSV without a schema."""
+    timed = isinstance(df.schema[column].dataType, (TimestampType, TimestampNTZType))
+    return F.date_format(column, "HH:mm") if timed else F.col(column)
+
+
 def hourly_passengers(df: DataFrame, by: Sequence[str] = ("batch",), mode: str = "corrected") -> DataFrame:
-    """Per scope and departure hour: mean passengers (2 decimals) and the raw sum and count behind it."""
-    hour = departure_hour("DepartureTime", "ArrivalTime", mode).alias("DepartureHour")
+    """Per scope and departure hour: mean passengers (2 decimals) and the raw sum and count behind it.
+
+    Clocks may be text or timestamps.
+    """
+    hour = departure_hour(_clock_text(df, "DepartureTime"), _clock_text(df, "ArrivalTime"), mode).alias("DepartureHour")
     return (
         df.select(*by, hour, F.col("Passengers").cast("long").alias("p"))
         .groupBy(*by, "DepartureHour")
