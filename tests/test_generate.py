@@ -89,3 +89,10 @@ def test_disruptions_on_reported_days_only(spark, sf0001):
     for r in rows:
         assert r["disrupted"] == (r["Date"] in days)
         assert (10 <= r["extra_delay"] <= 60) if r["disrupted"] else r["extra_delay"] == 0
+
+
+def test_routes_are_numbered_without_gaps(spark):
+    names = spark.range(2_000).select(F.concat(F.lit("R"), F.col("id") % 700).alias("Route")).union(spark.sql("SELECT CAST(NULL AS string)"))
+    got = g.numbered_routes(names).collect()
+    assert sorted(r["number"] for r in got) == list(range(700))
+    assert {r["Route"] for r in got} == {f"R{i}" for i in range(700)}

@@ -9,12 +9,13 @@ the generator scales out like any other Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.clocks import add_minutes, clock_minutes, format_clock
 from tripwise.functions.calendar import month_key
 from tripwise.schema import TRIP_COLUMNS
+from tripwise.session import materialised
 
 # Vocabulary and rates of the generated trips, as the legacy generator drew them.
 TRANSPORT_TYPES = ["Bus", "Train", "Tram", "Metro"]
@@ -37,8 +38,8 @@ WEATHER_DAYS_PER_MONTH = 5
 SLOTS_PER_CHUNK = 50_000
 # Largest list of disruption days joined by broadcast; longer lists use a shuffle join.
 MAX_BROADCAST_DAYS = 1_000_000
-# Largest route vocabulary a reroute draws from.
-MAX_ROUTE_VOCABULARY = 100_000
+# Groups in which the data's routes are numbered, so that no task sorts all of them.
+ROUTE_GROUPS = 64
 
 
 def _hash(seed: int, field: str, *cols: Column) -> Column:
@@ -137,17 +138,17 @@ def apply_disruptions(
     trips: DataFrame,
     days: DataFrame,
     seed: int = 42,
-    routes: list[str] | None = None,
+    routes: DataFrame | None = None,
     key_cols: list[str] | None = None,
 ) -> DataFrame:
     """On listed days, adds 10-60 minutes of delay to every trip and redraws the route of about 10%.
 
     The arrival clock moves with the delay.  A redrawn route may be the same as
-    before.  ``key_cols`` are the columns the draws are keyed on (default: the
+    before.  It is one of ``routes`` (see :func:`numbered_routes`; default: the
+    generator's own).  ``key_cols`` are the columns the draws are keyed on (default: the
     slot for generated trips, all trip columns otherwise), so a trip's draws do
     not depend on partitioning.  Adds ``disrupted`` and ``extra_delay``.
     """
-    routes = routes or ROUTES
     keys = [F.col(c) for c in (key_cols or (["Date", "slot"] if "slot" in trips.columns else TRIP_COLUMNS))]
     joined = trips.join(_disruption_days(days), "Date", "left")
     hit = F.coalesce(F.col("_disrupted"), F.lit(False))
@@ -156,11 +157,20 @@ def apply_disruptions(
     arrival = F.when(clock_minutes("ArrivalTime").isNotNull(), add_minutes("ArrivalTime", extra)).otherwise(
         F.col("ArrivalTime")
     )
+    if routes is None:
+        route = F.when(reroute, draw_choice(seed, "weather_route", ROUTES, *keys)).otherwise(F.col("Route"))
+    else:
+        known = materialised(routes.select(F.col("Route").alias("_route"), F.col("number").alias("_drawn")), "routes")
+        drawn = F.pmod(_hash(seed, "weather_route", *keys), F.lit(max(known.count(), 1)))
+        # trips that keep their route get numbers that no route has, many of them, so that a shuffle spreads these trips
+        joined = joined.withColumn("_drawn", F.when(reroute, drawn).otherwise(-1 - F.pmod(_hash(seed, "spread", *keys), F.lit(100_000))))
+        joined = joined.join(known, "_drawn", "left")
+        route = F.coalesce("_route", "Route")
     others = [c for c in trips.columns if c not in TRIP_COLUMNS]
     return joined.select(
         "Date",
         "TransportType",
-        F.when(reroute, draw_choice(seed, "weather_route", routes, *keys)).otherwise(F.col("Route")).alias("Route"),
+        route.alias("Route"),
         "DepartureTime",
         arrival.alias("ArrivalTime"),
         "Passengers",
@@ -173,12 +183,15 @@ def apply_disruptions(
     )
 
 
-def route_vocabulary(trips: DataFrame) -> list[str]:
-    """The distinct non-null routes of some trips, for redrawing routes among real ones."""
-    rows = trips.select("Route").filter(F.col("Route").isNotNull()).distinct().limit(MAX_ROUTE_VOCABULARY + 1).collect()
-    if len(rows) > MAX_ROUTE_VOCABULARY:
-        raise ValueError(f"more than {MAX_ROUTE_VOCABULARY} distinct routes")
-    return sorted(r[0] for r in rows)
+def numbered_routes(trips: DataFrame) -> DataFrame:
+    """The distinct non-null routes of some trips, each with a ``number`` from 0 without gaps."""
+    group = F.pmod(F.xxhash64("Route"), F.lit(ROUTE_GROUPS)).alias("_group")
+    routes = trips.select("Route").filter(F.col("Route").isNotNull()).distinct().select("Route", group)
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = routes.groupBy("_group").agg(F.count(F.lit(1)).alias("_n"))  # one row a group
+    first = sizes.select("_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    turn = F.row_number().over(Window.partitionBy("_group").orderBy("Route")) - 1
+    return routes.withColumn("_turn", turn).join(first, "_group").select("Route", (F.col("_first") + F.col("_turn")).alias("number"))
 
 
 def with_month_batch(trips: DataFrame) -> DataFrame:

@@ -53,5 +53,5 @@ def apply_disruptions(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     """Adds 10-60 minutes of delay to trips on reported disruption days and reroutes about a tenth,
     choosing among the routes the data already has."""
     data = trips(spark, data_dir)
-    routes = g.route_vocabulary(data)
+    routes = g.numbered_routes(data)
     return g.apply_disruptions(data, weather_days(spark, data_dir), seed, routes, TRIP_COLUMNS + ["source_file"])
