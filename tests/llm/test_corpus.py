@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripwise.llm import decontaminate, language_crf, line_quality, packing, sharding
 
 
@@ -70,6 +71,15 @@ def test_packing_keeps_every_token_within_every_capacity(docs):
     assert packing.pack(pieces.limit(0), packing.Capacity(), ["doc_id", "piece"]).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(spark, docs, texts):
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    encoding = packing._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert (rows.ids.map(len) == rows.length).all()
+    found = {i: np.concatenate(list(r.ids)).tolist() for i, r in rows.groupby("doc_id")}
+    assert {i: ids[-1] for i, ids in found.items()} == dict.fromkeys(texts, 2)
+    assert {i: encoding.decode(ids[:-1]) for i, ids in found.items()} == {i: t or "" for i, t in texts.items()}
+
+
 def test_shards_match_the_mixture(spark, monkeypatch):
     monkeypatch.setattr("tripwise.llm.ranking.ROWS_PER_BUCKET", 50)
     rows = spark.range(1003).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").when(F.col("id") % 2 > 0, "small").alias("source"), F.lit(1).alias("shard"))

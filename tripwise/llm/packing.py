@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from dataclasses import dataclass
 from functools import cache
 
@@ -51,26 +50,32 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, text: str = "text") -> DataFrame:
-    """The columns of ``docs`` but its text, with a row for each piece: ``piece``, ``start``, ``length``, ``ids_crc32``.
+    """The columns of ``docs`` but its text, with a row for each piece: ``piece``, ``start``, ``length``, ``ids``.
 
     A document is its tokens and ``end_id``.  One longer than ``length`` is cut into
-    pieces of that length, of which the first may be shorter.  A null or empty text is
-    ``end_id`` alone.  ``ranks_file`` is a tiktoken vocabulary readable on every worker.
+    pieces of that length, of which the first may be shorter.  ``ids`` are the piece's
+    token ids; end to end, a document's pieces are all of its tokens.  A null or empty
+    text is ``end_id`` alone.  ``ranks_file`` is a tiktoken vocabulary readable on every
+    worker.
     """
-    kind = pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}))
-
     def pieces(texts: pa.Array) -> pa.Array:
         encode = _encoding(ranks_file).encode_ordinary
-        return pa.array([_cut(np.array([*encode(t or ""), end_id], dtype="<u4"), length) for rows in slices(pa.record_batch({"t": texts}), "t") for t in rows.column(0).to_pylist()], type=kind)
+        return _cut([np.array([*encode(t or ""), end_id], dtype=np.int32) for rows in slices(pa.record_batch({"t": texts}), "t") for t in rows.column(0).to_pylist()], length)
 
     # if it were deterministic, Spark would tokenise twice: once only to skip documents without pieces
-    column = F.arrow_udf(pieces, "array<struct<piece:int,start:long,length:long,ids_crc32:long>>").asNondeterministic()
+    column = F.arrow_udf(pieces, "array<struct<piece:int,start:long,length:long,ids:array<int>>>").asNondeterministic()
     return docs.withColumn("__pieces", column(F.col(text))).drop(text).select("*", F.inline("__pieces")).drop("__pieces")
 
 
-def _cut(ids: np.ndarray, length: int) -> list[dict[str, int]]:
-    cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
-    return [{"piece": k, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+def _cut(docs: list[np.ndarray], length: int) -> pa.Array:
+    """The pieces of each document, given as its token ids."""
+    cuts = [np.r_[0, np.arange(len(ids) % length or length, len(ids) + 1, length)] for ids in docs]
+    none = np.zeros(0, dtype=np.int64)
+    start, size = np.concatenate([none, *(c[:-1] for c in cuts)]), np.concatenate([none, *(np.diff(c) for c in cuts)])
+    piece = np.concatenate([none, *(np.arange(len(c) - 1) for c in cuts)]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(size)].astype(np.int32), np.concatenate([none.astype(np.int32), *docs]))
+    rows = pa.StructArray.from_arrays([pa.array(piece), pa.array(start), pa.array(size), ids], ["piece", "start", "length", "ids"])
+    return pa.ListArray.from_arrays(np.cumsum([0, *(len(c) - 1 for c in cuts)]).astype(np.int32), rows)
 
 
 def plan(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, list[tuple[int, int]]]]:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +60,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.token_pieces(documents(spark, data_dir).select("doc_id", "text"), ranks, 1024, 2)
     packed = packing.pack(pieces, packing.Capacity(tokens=1024), ["doc_id", "piece"])
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's token ids as little-endian 32-bit numbers."""
+    at, values = ids.offsets.to_pylist(), np.asarray(ids.values).astype("<u4")
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(at, at[1:])], type=pa.int64())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
