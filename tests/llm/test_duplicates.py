@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tripwise.llm.simhash_dedup import golay_keys, near_duplicate_groups, representatives
 from tripwise.llm.substring_dedup import repeated_word_windows
 from tripwise.llm.suffix_dedup import repeated_strings, suffix_ranks
@@ -60,3 +61,13 @@ def test_simhash_groups(docs, texts):
     assert found == {i: (prints[i], group[i]) for i in prints}
     assert {r["doc_id"] for r in representatives(docs).collect()} == set(group.values())
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
+    text = {c: " ".join(f"{c}{i * i}" for i in range(200)) for c in "abcdef"}  # made-up words
+    rows = [(None, "a"), (None, "a"), (7, "b"), (7, "b"), (7, "c"), (None, "d"), (8, "d"), (5, "e"), (9, "e"), (9, "f")]
+    docs = spark.createDataFrame([(i, text[c]) for i, c in rows], "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_strings):
+        docs = stage(spark, docs, "")
+        found = sorted((r["text"][0], r["doc_id"]) for r in docs.collect())
+        assert found == [("a", None), ("b", 7), ("c", 7), ("d", 8), ("e", 5), ("f", 9)]

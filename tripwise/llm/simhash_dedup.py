@@ -171,10 +171,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, text: str = "text",
 
 
 def representatives(docs: DataFrame, shingle: int = 3, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group: those with the group's smallest id.
+    """One row of ``docs`` for each near-duplicate group: one with the group's smallest id.
 
-    Rows without an id have no near-duplicates by id, so they all stay.
+    Ids may be missing or repeated: a group without any id keeps one row too, and of
+    several rows with the smallest id one stays.
     """
-    grouped = near_duplicate_groups(docs.select(id_col, text).where(F.col(id_col).isNotNull()), shingle, text, id_col)
-    others = grouped.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    # rows are told apart by a number that is written with them, as only that stays the same when they are read again
+    rows = materialised(fingerprints(docs, shingle, text, "__fingerprint").withColumn("__row", F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    first = rows.groupBy("__fingerprint").agg(F.min(order).alias("first"))
+    groups = link_fingerprints(rows, "__fingerprint")
+    chosen = first.join(groups, F.col("__fingerprint") == F.col("fp")).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(chosen.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(docs.columns)
