@@ -105,3 +105,14 @@ def test_counts_and_frequent_lines(spark, docs, texts):
     # where all pages are copies of one, its lines are not frequent; a page of little but the menu is depleted
     assert all(kept[i] for i in kept if i % 10 or i >= 100) and not any(kept[i] for i in range(0, 60, 10))
     assert line_quality.quality_verdicts(docs.limit(0)).count() == 0
+
+
+def test_frequent_lines_of_small_and_very_large_hosts(spark):
+    menu = "home about contact prices jobs press help terms imprint privacy"
+    own = F.regexp_replace(F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop"), "(.{4})", "$1 ")
+    # made-up hosts of 8 and 30,000 texts; the menu is in half of the small one's and in one of 300 of the large one's
+    small, has_menu = F.col("id") < 8, F.when(F.col("id") < 8, F.col("id") % 2 == 0).otherwise(F.col("id") % 300 == 8)
+    text = F.when(has_menu, F.concat(F.lit(menu + "\n"), F.substring(own, 1, 12))).otherwise(own)
+    docs = spark.range(30_008).select(F.when(small, "small").otherwise("large").alias("source"), has_menu.alias("has_menu"), text.alias("text"))
+    found = line_quality.quality_verdicts(docs).groupBy("source", "has_menu", "kept").count().collect()
+    assert {tuple(r) for r in found} == {("small", True, False, 4), ("small", False, True, 4), ("large", True, False, 100), ("large", False, True, 29_900)}
