@@ -8,7 +8,7 @@ import zipfile
 
 from pyarrow import fs
 
-from tripwise.llm.main_text import blocks, main_text
+from tripwise.llm.main_text import MIN_IMPORTANCE, blocks, main_text, style_tree
 from tripwise.llm.warc_archive import read_packages, stored_members, write_packages
 
 
@@ -48,3 +48,22 @@ def test_site_furniture_is_cut(spark):
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[0] == "Story 0 about things" and found[20].startswith("Call us today Story") and (found[21], found[22]) == ("", "text")
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_names_do_not_remove_the_article():
+    lines = lambda page: [text for _, text in blocks(page)]
+    aside = "<div class=sidebar>Links</div>"
+    for name in ("has-sidebar", "no-sidebar", "content-with-sidebar"):
+        assert lines(f"<html class={name}><body class={name}><p>Story</p></body></html>") == ["Story"]
+        assert lines(f"<div class={name}><p>A longer story</p>{aside}</div>") == ["A longer story"]
+        assert lines(f"<main class={name}><div id={name}><article class={name}><p>Story</p>{aside}</article></div><p>A much longer list of things</p></main>")[0] == "Story"
+    assert lines("<p>A story without an element of its own</p><div class=related><article>Teaser</article></div>")[0].startswith("A story")
+
+
+def test_style_tree_has_the_furniture(spark):
+    page = lambda i: f"<body class=has-sidebar><nav>Menu</nav><div class=box>Call us</div><article><p>Story {i}</p><div class=end>Thanks for reading</div></article><footer>Imprint</footer>"
+    rows = [(i, f"http://host/{i}", page(i)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    tree = style_tree(pages.selectExpr("'host' AS host", "html"), "host").collect()
+    assert sorted(r["importance"] < MIN_IMPORTANCE for r in tree) == [False, True, True, True, True]
+    assert {r["page_id"]: r["text"] for r in main_text(pages).collect()} == {i: f"Story {i}" for i in range(12)}

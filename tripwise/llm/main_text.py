@@ -4,14 +4,19 @@ Pages of one host are laid over each other: elements with the same chain of tags
 classes and ids are one node of the site's style tree.  A node is important if its
 presentation varies between pages, or if its texts occur on few of them; both are
 measured by entropy.  Site furniture looks and reads alike everywhere, so its
-branches score low and are cut from each page.  Elements whose tag, class, id or role
-already says that they are not part of the article have no importance at all.
+branches score low and are cut from each page.  Adverts and comments differ from page
+to page as articles do, so entropy cannot tell them: of what is left, elements go whose
+tag, class, id or role says that they are not part of the article.  Names are only a
+hint (``content-with-sidebar``), so they never remove what holds the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Container
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -39,6 +44,8 @@ NOISE_WORDS = frozenset(
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended "
     "related reply replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that hold the article whatever their names say.
+CONTENT_TAGS = frozenset("html body main article".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr img".split())
 #: Elements that end an open element of the same kind, or an open paragraph.
@@ -48,28 +55,68 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s
 _NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """The page's blocks of text outside noise elements, in order: style path and text.
+class Place(NamedTuple):
+    """Where a block of text stands: the element around it, and what is known from those further out."""
 
-    Character references are decoded and white space is one space.  If the page has
-    ``article`` or ``main`` elements, only blocks inside them count.  Broken markup is
+    tag: str = ""
+    path: str = ""
+    #: In an element that by its tag is not part of an article, or hidden.
+    noise: bool = False
+    #: In an ``article`` or ``main`` element.
+    inside: bool = False
+    #: Numbers of the elements around it whose names mark furniture.
+    marks: tuple[int, ...] = ()
+    #: Number of the innermost ``article`` element and the marks around that.
+    article: tuple[int, tuple[int, ...]] | None = None
+
+
+def blocks(page: str | None, weak: Container[int] = ()) -> list[tuple[str, str]]:
+    """The blocks of the page's main text, in order: style path and text.
+
+    Blocks of ``weak`` nodes of the style tree and of noise elements are left out.  If
+    the page has ``article`` or ``main`` elements, only blocks inside them count.
+    Elements whose names mark furniture go too, but not those around the longest
+    ``article`` or with half of the text.
+    """
+    found = [(at, line) for at, line in branches(page) if not at.noise and not (weak and _hash(at.path) in weak)]
+    articles, sizes = Counter(), Counter()
+    for at, line in found:
+        if at.article:
+            articles[at.article] += len(line)
+    around = max(articles, key=articles.get)[1] if articles else ()
+    # an article element among furniture may be a teaser; then it does not replace a longer text outside
+    within = sum(len(line) for at, line in found if at.inside)
+    outside = sum(len(line) for at, line in found if not at.inside and not at.marks)
+    if within and (within >= outside or any(at.inside and not at.marks for at, _ in found)):
+        found = [(at, line) for at, line in found if at.inside]
+    for at, line in found:
+        sizes.update(dict.fromkeys(at.marks, len(line)))
+    half = sum(len(line) for _, line in found) / 2
+    furniture = {mark for mark, size in sizes.items() if size < half and mark not in around}
+    return [(at.path, line) for at, line in found if furniture.isdisjoint(at.marks)]
+
+
+def branches(page: str | None) -> list[tuple[Place, str]]:
+    """All blocks of text on the page, furniture included, in order: place and text.
+
+    Character references are decoded and white space is one space.  Broken markup is
     read as browsers do: unclosed elements end with their parent or a following
     sibling, stray end tags are ignored.
     """
-    found: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, noise, inside the article
+    found: list[tuple[Place, str]] = []
+    stack, opened = [Place()], 0
     text: list[str] = []
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line and not stack[-1][2]:
-            found.append((stack[-1][1], line, stack[-1][3]))
+        if line:
+            found.append((stack[-1], line))
 
     def close(tags: str) -> None:
         wanted = tags.split()
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in wanted:
+            if stack[depth].tag in wanted:
                 del stack[depth:]
                 return
 
@@ -93,28 +140,33 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
             flush()
             if tag in VOID_TAGS:
                 continue
-            if any(s[0] == "p" for s in stack):
+            if any(s.tag == "p" for s in stack):
                 close("p")
             if tag in SELF_CLOSING:
                 close(SELF_CLOSING[tag])
-            names, noise = _names(match[3])
-            _, path, inside_noise, inside = stack[-1]
-            noise |= tag in NOISE_TAGS or (tag == "header" and not inside)
-            stack.append((tag, f"{path}/{tag}{names}", noise or inside_noise, inside or tag in ("article", "main")))
+            names, hidden, marked = _names(match[3])
+            _, path, noise, inside, marks, article = stack[-1]
+            opened += 1
+            if tag == "article":
+                article = (opened, marks)
+            if marked and tag not in CONTENT_TAGS:
+                marks += (opened,)
+            noise |= hidden or tag in NOISE_TAGS or (tag == "header" and not inside)
+            stack.append(Place(tag, f"{path}/{tag}{names}", noise, inside or tag in ("article", "main"), marks, article))
     text.append(page[at:])
     flush()
-    some = any(inside for _, _, inside in found)
-    return [(path, line) for path, line, inside in found if inside or not some]
+    return found
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """An element's classes, id and role as part of its style, and whether they mark noise."""
-    names, noise = "", False
+def _names(attributes: str) -> tuple[str, bool, bool]:
+    """An element's classes, id and role as part of its style, whether it is hidden, and whether its names mark furniture."""
+    names, hidden, marked = "", False, False
     for name, value in _NAMES.findall(attributes) if attributes else ():
         name, words = name.lower(), value.strip("\"'").lower()
-        noise |= name == "hidden" or (name == "aria-hidden" and words == "true") or not NOISE_WORDS.isdisjoint(re.split(r"[\s_-]+", words))
+        hidden |= name == "hidden" or (name == "aria-hidden" and words == "true")
+        marked |= not NOISE_WORDS.isdisjoint(re.split(r"[\s_-]+", words))
         names += "." + re.sub(r"\d+", "0", words)
-    return names, noise
+    return names, hidden, marked
 
 
 def _hash(value: str) -> int:
@@ -124,17 +176,17 @@ def _hash(value: str) -> int:
 def style_tree(pages: DataFrame, host: str, html_col: str = "html") -> DataFrame:
     """The nodes of every host's style tree with text: ``host``, ``node``, ``pages``, ``importance`` (0 to 1).
 
-    Identical pages count once.  A node's presentation on a page is how many blocks it
+    The tree has all branches of the pages, furniture included.  Identical pages count once.  A node's presentation on a page is how many blocks it
     has there.  A text's entropy is 0 if one page has it and 1 if all have.
     """
     def nodes(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64()}))
-        return pa.array([[{"node": _hash(path), "text": _hash(line)} for path, line in blocks(p)] for p in column.to_pylist()], type=kind)
+        return pa.array([[{"node": node, "text": line} for node, line in dict.fromkeys((_hash(at.path), _hash(line)) for at, line in branches(p))] for p in column.to_pylist()], type=kind)
 
     # if it were deterministic, Spark would parse twice: once only to skip pages without nodes
     seen = F.arrow_udf(nodes, "array<struct<node:long,text:long>>").asNondeterministic()(F.col(html_col))
     laid = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.xxhash64(html_col).alias("page"), seen.alias("b"))
-    texts = materialised(laid.select("host", "page", F.explode("b").alias("b")).groupBy("host", "page", "b.node", "b.text").agg(F.count("*").alias("n")), "style-tree")
+    texts = materialised(laid.dropDuplicates(["host", "page"]), "style-tree").select("host", "page", F.inline("b"))
 
     shapes = texts.groupBy("host", "node", "page").agg(F.count("*").alias("blocks")).groupBy("host", "node", "blocks").agg(F.count("*").alias("n"))
     total = F.sum("n")
@@ -161,7 +213,7 @@ def main_text(pages: DataFrame, url: str = "url", html_col: str = "html", into:
 
     def extract(column: pa.Array, cuts: pa.Array) -> pa.Array:
         rows = zip(column.to_pylist(), cuts.to_pylist())
-        return pa.array([" ".join(line for path, line in blocks(page) if not gone or _hash(path) not in gone) for page, gone in rows], type=pa.string())
+        return pa.array([" ".join(line for _, line in blocks(page, frozenset(gone or ()))) for page, gone in rows], type=pa.string())
 
     part = F.pmod(F.xxhash64(html_col), F.lit(HOST_PARTS)).cast("int")
     joined = hosted.join(cut, (F.col("__host") == F.col("__of")) & (part == F.col("__part")), "left")
