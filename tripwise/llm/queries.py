@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import decontaminate, language_crf, line_quality, main_text, packing, sharding, simhash_dedup, spans, substring_dedup, suffix_dedup, warc_archive
+from tripwise.llm import decontaminate, filter_audit, importance, language_crf, line_quality, main_text, packing, sharding, simhash_dedup, spans, substring_dedup, suffix_dedup, url_model, warc_archive
 from tripwise.llm.bytetext import bound_batches
 from tripwise.session import work_folder
 
@@ -102,3 +102,30 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once strings of 400 bytes found elsewhere are cut."""
     marked = suffix_dedup.repeated_strings(documents(spark, data_dir).select("doc_id", "text"), 400)
     return marked.select("doc_id", spans.byte_digest("text", "repeated").alias("d")).select("doc_id", "d.*")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn by how much their words resemble the benchmark's."""
+    docs, benchmark = documents(spark, data_dir).select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return importance.importance_draw(docs, benchmark, 5).select("doc_id", "draw.n_features", "draw.weight", "draw.score", "draw.rank", "draw.n_words")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.interactions(filter_audit.failure_counts(documents(spark, data_dir), labels))
+
+
+#: Sites that are known to be unwanted, and the parts of them and of others that are wanted.
+URL_RULES = (
+    url_model.Rule(False, "net", "/"),
+    url_model.Rule(True, "example.net", "/en/"),
+    url_model.Rule(False, "example.com", "/de/"),
+    url_model.Rule(True, "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep by their address: as the rules say, or else as character models of it judge."""
+    judged = url_model.judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "judged.host", "judged.path", "judged.rule", F.when(F.col("judged.allow"), "allow").otherwise("block").alias("verdict"), "judged.score")
