@@ -73,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", into:
     rows = rows.select("row", "host", "path", "match.*", fold.alias("fold"), F.concat(rest_of_host, rest).alias("text"), F.monotonically_increasing_id().alias("id"))
     rows = materialised(rows, "urls")
 
-    scored = rows.join(scores(rows), "id")
+    scored = rows.join(materialised(scores(rows), "url-scores"), "id")
     limit = _limit(scored.where("allow is not null"))
     allowed = F.coalesce("allow", F.lit(True) if limit is None else F.col("score") >= limit)
     return scored.select("row.*", F.struct("host", "path", "rule", "score", allowed.alias("allow")).alias(into))
