@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import slices
 from tripwise.llm.ranking import buckets, ranked
+from tripwise.llm.spans import unused
 from tripwise.session import materialised
 
 #: How the byte-level BPE vocabularies split text before merging.
@@ -43,28 +44,33 @@ class Capacity:
 
 
 @cache
-def _encoding(ranks_file: str) -> tiktoken.Encoding:
+def _encoding(ranks_file: str, specials: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(specials))
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, length: int, end_id: int, text: str = "text", specials: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """The columns of ``docs`` but its text, with a row for each piece: ``piece``, ``start``, ``length``, ``ids``.
 
     A document is its tokens and ``end_id``.  One longer than ``length`` is cut into
     pieces of that length, of which the first may be shorter.  ``ids`` are the piece's
     token ids; end to end, a document's pieces are all of its tokens.  A null or empty
     text is ``end_id`` alone.  ``ranks_file`` is a tiktoken vocabulary readable on every
-    worker.
+    worker.  ``specials`` are strings with ids of their own; without them, a text that
+    spells out a special token is ordinary text.  Existing columns of the four names are
+    replaced.
     """
     def pieces(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks_file).encode_ordinary
+        encoding = _encoding(ranks_file, specials)
+        encode = partial(encoding.encode, allowed_special="all", disallowed_special=()) if specials else encoding.encode_ordinary
         return _cut([np.array([*encode(t or ""), end_id], dtype=np.int32) for rows in slices(pa.record_batch({"t": texts}), "t") for t in rows.column(0).to_pylist()], length)
 
     # if it were deterministic, Spark would tokenise twice: once only to skip documents without pieces
     column = F.arrow_udf(pieces, "array<struct<piece:int,start:long,length:long,ids:array<int>>>").asNondeterministic()
-    return docs.withColumn("__pieces", column(F.col(text))).drop(text).select("*", F.inline("__pieces")).drop("__pieces")
+    cut = unused(docs, "__pieces")
+    kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
+    return docs.select(*kept, column(F.col(text)).alias(cut)).select("*", F.inline(cut)).drop(cut)
 
 
 def _cut(docs: list[np.ndarray], length: int) -> pa.Array:
@@ -108,9 +114,11 @@ def pack(pieces: DataFrame, capacity: Capacity, order: list[str]) -> DataFrame:
 
     Sequences are filled from offset 0 without gaps and never beyond any capacity.
     ``order`` names columns that tell pieces apart; it settles which of two equally
-    long pieces goes first.
+    long pieces goes first.  Only lengths and row numbers are ranked; the pieces themselves
+    are shuffled once, to take in their places.  Existing columns of the two names are replaced.
     """
-    pieces = materialised(pieces, "pieces")
+    row = unused(pieces, "__row")
+    pieces = materialised(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
     counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     parts = buckets(sum(counts.values()))
     keys, first, number, offset = _lookup(plan(counts, capacity))
@@ -121,9 +129,12 @@ def pack(pieces: DataFrame, capacity: Capacity, order: list[str]) -> DataFrame:
         nth = rank - (keys[at] & ((1 << 44) - 1))
         return pa.StructArray.from_arrays([pa.array(first[at] + nth // number[at]), pa.array(offset[at] + nth % number[at] * size)], ["sequence_id", "offset"])
 
-    turns = ranked(pieces, ["length"], F.pmod(F.xxhash64(*order), F.lit(parts)), order, "__rank")
-    where = F.arrow_udf(place, "struct<sequence_id:long,offset:long>")("length", "__rank")
-    return turns.withColumn("__place", where).select(*pieces.columns, "__place.*")
+    names = [f"by{i}" for i in range(len(order))]
+    narrow = pieces.select("length", F.col(row).alias("row"), *[F.col(c).alias(n) for c, n in zip(order, names)])
+    turns = ranked(narrow, ["length"], F.pmod(F.xxhash64(*names), F.lit(parts)), [*names, "row"], "rank")
+    where = F.arrow_udf(place, "struct<sequence_id:long,offset:long>")("length", "rank")
+    places = turns.select(F.col("row").alias(row), where.alias("place")).select(row, "place.*")
+    return pieces.join(places, row).drop(row)
 
 
 def _lookup(patterns: list[tuple[int, list[tuple[int, int]]]]) -> tuple[np.ndarray, ...]:

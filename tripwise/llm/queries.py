@@ -56,11 +56,11 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents tokenised and packed into sequences of at most 1024 tokens."""
+    """Documents tokenised and packed into sequences of at most 1024 tokens; the result has a checksum of each piece's ids."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(documents(spark, data_dir).select("doc_id", "text"), ranks, 1024, 2)
-    packed = packing.pack(pieces, packing.Capacity(tokens=1024), ["doc_id", "piece"])
-    return packed.select("doc_id", "piece", "start", "length", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(documents(spark, data_dir).select("doc_id", "text"), ranks, 1024, 2, specials=(("<|endoftext|>", 50256),))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"))
+    return packing.pack(digests, packing.Capacity(tokens=1024), ["doc_id", "piece"])
 
 
 def _ids_crc32(ids: pa.Array) -> pa.Array:
