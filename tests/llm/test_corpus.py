@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripwise.llm import decontaminate, language_crf, line_quality, packing, sharding
+from tripwise.llm import decontaminate, language_crf, line_quality, packing, queries, sharding
 
 
 def test_languages_of_held_out_texts_and_of_switched_words(docs, texts):
@@ -19,8 +21,10 @@ def test_languages_of_held_out_texts_and_of_switched_words(docs, texts):
     found = {r["doc_id"]: r["language"] for r in language_crf.predict(docs, model).collect()}
     assert all(found[i]["lang_pred"] == "north" for i in range(1, 40, 4))
     assert all(found[i]["lang_pred"] == "und" and found[i]["score"] == 0 for i in (52, 53, 54, 57))
-    chances, _ = language_crf.word_languages([f"{' '.join(texts[1].split()[:20])} {' '.join(texts[2].split()[:20])}"], model)
-    assert (chances.argmax(axis=1) == [0] * 20 + [1] * 20).mean() > 0.9
+    # every text that was held out, followed by one in the other language
+    switched = [f"{' '.join(texts[i].split()[:20])} {' '.join(texts[i + 1].split()[:20])}" for i in range(1, 39, 4)]
+    chances, _ = language_crf.word_languages(switched, model)
+    assert (chances.argmax(axis=1) == ([0] * 20 + [1] * 20) * len(switched)).mean() > 0.95
     assert language_crf.predict(docs, language_crf.train(docs.limit(0))).where("language.lang_pred <> 'und'").count() == 0
 
 
@@ -80,6 +84,29 @@ def test_packed_sequences_hold_the_tokens_of_every_text(spark, docs, texts):
     assert {i: encoding.decode(ids[:-1]) for i, ids in found.items()} == {i: t or "" for i, t in texts.items()}
 
 
+def test_packed_pieces_are_those_of_the_named_tokenizer(spark, docs, texts, tmp_path):
+    odd = {**texts, 60: "a<|endoftext|> b", 61: "it's 12  words\n\n <|endoftext|>"}
+    spark.createDataFrame(list(odd.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.packed_sequences(spark, str(tmp_path)).toPandas()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = {}
+    for i, text in odd.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)]
+        expected |= {(i, p): (a, b - a, zlib.crc32(np.array(ids[a:b], dtype="<u4").tobytes())) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows.itertuples()} == expected and len(rows) == len(expected)
+    for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
+        assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]] and sequence.length.sum() <= 1024
+
+
+def test_packing_replaces_clashing_columns(docs):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    clashing = docs.select("doc_id", "text", *[F.lit("old").alias(c) for c in ("piece", "length", "ids", "sequence_id", "__pieces", "__row", "row", "rank")])
+    packed = packing.pack(packing.token_pieces(clashing, ranks, 256, 2), packing.Capacity(256), ["doc_id", "piece"])
+    assert packed.columns == ["doc_id", "__pieces", "__row", "row", "rank", "piece", "start", "length", "ids", "sequence_id", "offset"]
+    assert packed.where("row = 'old' and size(ids) = length").count() == packed.count() > docs.count()
+
+
 def test_shards_match_the_mixture(spark, monkeypatch):
     monkeypatch.setattr("tripwise.llm.ranking.ROWS_PER_BUCKET", 50)
     rows = spark.range(1003).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("doc_id"), F.when(F.col("id") % 3 > 0, "big").when(F.col("id") % 2 > 0, "small").alias("source"), F.lit(1).alias("shard"))

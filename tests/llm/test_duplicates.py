@@ -22,7 +22,7 @@ def _covered(parts, length, counts):
     return list(zip(np.flatnonzero(np.diff(out) == 1).tolist(), np.flatnonzero(np.diff(out) == -1).tolist()))
 
 
-@pytest.mark.parametrize(("operator", "length", "split"), [(repeated_strings, 100, lambda t: t.encode()), (repeated_word_windows, 12, lambda t: t.encode().split())])
+@pytest.mark.parametrize(("operator", "length", "split"), [(repeated_strings, 100, lambda t: t.encode()), (repeated_strings, 32, lambda t: t.encode()), (repeated_word_windows, 12, lambda t: t.encode().split())])
 def test_spans_cover_exactly_what_repeats(docs, texts, operator, length, split):
     parts = {i: split(t or "") for i, t in texts.items()}
     counts = Counter(tuple(p[i : i + length]) for p in parts.values() for i in range(len(p) - length + 1))
@@ -33,6 +33,17 @@ def test_spans_cover_exactly_what_repeats(docs, texts, operator, length, split):
     assert operator(docs.limit(0), length).count() == 0
 
 
+def test_only_long_enough_passages_are_cut(spark):
+    # made-up documents: each passage of 300 to 600 bytes stands in two of them, between text that is found nowhere else
+    draw = np.random.default_rng(11)
+    word = lambda n: "".join(chr(97 + c) for c in draw.integers(0, 26, n))
+    passage = {n: " ".join(word(6) for _ in range(100))[:n] for n in range(300, 601, 20)}
+    rows = [(n, f"{word(50)} {i}{p}{i} {word(50)}") for n, p in passage.items() for i in "AB"]
+    found = repeated_strings(spark.createDataFrame(rows, "length int, text string"), 400).collect()
+    assert {(r["length"], *[s["end"] - s["start"] for s in r["repeated"]]) for r in found} == {(n, n) if n >= 400 else (n,) for n in passage}
+    assert all(r["text"].encode()[s["start"] : s["end"]].decode() == passage[r["length"]] for r in found for s in r["repeated"])
+
+
 def test_suffix_ranks_sort_suffixes():
     draw = np.random.default_rng(3)
     for _ in range(300):

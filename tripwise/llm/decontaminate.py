@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import slices, span_hashes, text_bytes, word_spans
 from tripwise.llm.spans import kept_parts, merge
+from tripwise.session import materialised
 
 #: Upper-case ASCII letters mapped to lower case.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -166,11 +167,14 @@ def find_benchmark_passages(
     fewer words, all of it.  Null and wordless texts and items have no hits; repeated
     items are all named; a null item id is left out of ``items`` though its text
     still hits.  Items are read in blocks, each small enough for one automaton in a
-    task's memory; all blocks see all documents.
+    task's memory; all blocks see all documents, one after another.  An existing column
+    ``into`` is replaced.
     """
     marked = docs.withColumn(into, F.lit(None).cast(FOUND))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
-    for block in _blocks(items):
+    for number, block in enumerate(_blocks(items)):
+        if number:
+            marked = materialised(marked, "passages")
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
         marked = marked.withColumn(into, _scan_with(automaton)(text, into))
     return marked

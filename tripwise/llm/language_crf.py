@@ -23,7 +23,7 @@ from tripwise.llm.bytetext import slices, span_hashes, word_spans
 UNDETERMINED = "und"
 #: Labelled texts used for training, for each language.
 TEXTS_PER_LANGUAGE = 200
-#: Words taken from each of them, in passages from anywhere in the text.
+#: Words taken from each of them, give or take a passage, from anywhere in the text.
 WORDS_PER_TEXT = 150
 #: Passages of this many words at most alternate in the training sequences.
 LONGEST_PASSAGE = 30
@@ -163,26 +163,33 @@ def word_languages(texts: list[str | None], model: LanguageModel) -> tuple[np.nd
     return both / both.sum(axis=1, keepdims=True), words
 
 
-def fit(texts: list[tuple[str, str]], seed: int = 42) -> LanguageModel:
-    """Learn from (text, language) pairs, by gradient ascent on the sequences' likelihood.
+def _sampled(words: int):
+    """A column function that draws about ``words`` words of a text, as passages from random places; a number seeds the draw."""
+    def cut(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        out = []
+        for text, seed in zip(texts, seeds.to_pylist()):
+            draw, parts, passages, taken = np.random.default_rng(seed & (2**64 - 1)), text.as_py().split(), [], 0
+            while parts and taken < min(words, len(parts)):
+                size = int(draw.integers(1, LONGEST_PASSAGE + 1))
+                at = int(draw.integers(0, max(1, len(parts) - size + 1)))
+                passages.append(" ".join(parts[at : at + size]))
+                taken += size
+            out.append(passages)
+        return pa.array(out, type=pa.list_(pa.string()))
 
-    Passages from random places of the texts are strung together across languages, so
-    that the transitions see code-switching.
+    return F.arrow_udf(cut, "array<string>")
+
+
+def fit(passages: list[tuple[str, str]], seed: int = 42) -> LanguageModel:
+    """Learn from (passage, language) pairs, by gradient ascent on the sequences' likelihood.
+
+    Passages are strung together across languages, so that the transitions see code-switching.
     """
     draw = np.random.default_rng(seed)
-    languages = sorted({language for _, language in texts})
+    languages = sorted({language for _, language in passages})
     if not languages:
         return LanguageModel([], *[np.zeros(0)] * 4)
-    passages = []
-    for text, language in texts:
-        parts = text.split()
-        taken = 0
-        while parts and taken < min(WORDS_PER_TEXT, len(parts)):
-            size = int(draw.integers(1, LONGEST_PASSAGE + 1))
-            at = int(draw.integers(0, max(1, len(parts) - size + 1)))
-            passages.append((" ".join(parts[at : at + size]), languages.index(language)))
-            taken += size
-    passages = [passages[i] for i in draw.permutation(len(passages))]
+    passages = [(passages[i][0], languages.index(passages[i][1])) for i in draw.permutation(len(passages))]
     words = read_words([p for p, _ in passages])
     labels = np.repeat([label for _, label in passages], np.diff(words.at))
     begins = np.zeros(len(labels), dtype=bool)
@@ -224,16 +231,20 @@ def _normal(logs: np.ndarray) -> np.ndarray:
     return shares / shares.sum(axis=-1, keepdims=True)
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id", texts: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on at most ``texts`` rows of each language, picked by a hash of column ``order``.
+def train(
+    labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id", texts: int = TEXTS_PER_LANGUAGE, words: int = WORDS_PER_TEXT,
+) -> LanguageModel:
+    """Fit a model on about ``words`` words from each of at most ``texts`` texts of each language, picked by a hash with column ``order``.
 
-    Rows without text or language are ignored.  That sample is all that reaches the
-    driver; the model's size does not depend on the data.
+    Rows without text or language are ignored, repeated rows count once.  Only hashes are
+    ranked and only the drawn passages leave the executors, so long texts never meet in one
+    task; the model's size does not depend on the data.
     """
-    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    turn = F.row_number().over(Window.partitionBy(language).orderBy(F.xxhash64(order), F.length(text), text))
-    sample = usable.select(F.col(text).alias("t"), F.col(language).alias("l"), turn.alias("n")).where(F.col("n") <= texts)
-    return fit(sorted((row.t, row.l) for row in sample.collect()))
+    usable = labelled.select(F.col(text).alias("t"), F.col(language).alias("l"), F.xxhash64(order, text).alias("h")).where("t IS NOT NULL AND l IS NOT NULL")
+    turn = F.dense_rank().over(Window.partitionBy("l").orderBy("h"))
+    last = usable.select("l", "h", turn.alias("n")).where(F.col("n") <= texts).groupBy("l").agg(F.max("h").alias("last"))
+    sample = usable.join(last, "l").where("h <= last").select("l", "h", _sampled(words)("t", "h").alias("p")).dropDuplicates(["l", "h"])
+    return fit([(passage, row["l"]) for row in sorted(sample.collect(), key=lambda row: (row["l"], row["h"])) for passage in row["p"]])
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.bytetext import slices
+from tripwise.llm.spans import unused
 from tripwise.operators.components import connected_components
 from tripwise.session import materialised
 
@@ -177,9 +178,10 @@ def representatives(docs: DataFrame, shingle: int = 3, text: str = "text", id_co
     several rows with the smallest id one stays.
     """
     # rows are told apart by a number that is written with them, as only that stays the same when they are read again
-    rows = materialised(fingerprints(docs, shingle, text, "__fingerprint").withColumn("__row", F.monotonically_increasing_id()), "rows")
-    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
-    first = rows.groupBy("__fingerprint").agg(F.min(order).alias("first"))
-    groups = link_fingerprints(rows, "__fingerprint")
-    chosen = first.join(groups, F.col("__fingerprint") == F.col("fp")).groupBy("component").agg(F.min("first").alias("first"))
-    return rows.join(chosen.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(docs.columns)
+    number, mark = unused(docs, "__row"), unused(docs, "__fingerprint")
+    rows = materialised(fingerprints(docs, shingle, text, mark).withColumn(number, F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(number).alias("row"))
+    first = rows.groupBy(F.col(mark).alias("print")).agg(F.min(order).alias("first"))
+    groups = link_fingerprints(rows, mark)
+    chosen = first.join(groups, F.col("print") == F.col("fp")).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(chosen.select(F.col("first.row").alias(number)), number, "left_semi").select(docs.columns)

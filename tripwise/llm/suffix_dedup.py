@@ -67,7 +67,7 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             raw, at = text_bytes(rows.column("text"))
             grams = window_hashes(raw, ANCHOR_BYTES)
             anchors = sliding_min(grams, length - ANCHOR_BYTES + 1)
-            grams.sort()
+            grams = np.sort(grams)  # not in place, as with the shortest strings they are the anchors too
             double = np.r_[grams[1:][grams[1:] == grams[:-1]], np.uint64(2**64 - 1)]
             new = np.r_[True, anchors[1:] != anchors[:-1]]
             inside = np.zeros(len(anchors) + 1, dtype=np.int8)
