@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, generate, models, network, quality, reports
+from tripwise.plans import backfill, batches, generate, models, network, planning, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -91,6 +91,16 @@ QUERIES = {
         ),
         (generate, ("generate_trips", "generate_monthly_raw_files", "apply_disruptions")),
         (network, ("station_components", "station_rank", "station_hops_from_hub")),
+        (
+            planning,
+            (
+                "earliest_arrivals_from_hub",
+                "station_transfer_counts",
+                "fleet_needed_daily",
+                "long_delay_circumstances",
+                "route_overlap",
+            ),
+        ),
         (
             models,
             (
