@@ -9,7 +9,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.jobs.retention import archive_oldest
+from tripwise.jobs import retention
+from tripwise.jobs.retention import archive_oldest, restore_file
 from tripwise.schema import RAW_SCHEMA
 
 
@@ -90,8 +91,6 @@ def test_repeated_runs_keep_every_row(spark, db, overwrite):
 
 @pytest.mark.parametrize("broken", ["after archiving", "before the listing"])
 def test_a_broken_run_is_completed_by_the_next(spark, db, monkeypatch, broken):
-    from tripwise.jobs import retention
-
     total = _tables(spark, db, ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"])
     run = lambda: archive_oldest(spark, f"{db}.live", f"{db}.archive", f"{db}.listing", f"{db}.archived_listing")
 
@@ -109,3 +108,80 @@ def test_a_broken_run_is_completed_by_the_next(spark, db, monkeypatch, broken):
     assert run().count() == 3
     assert spark.table(f"{db}.live").count() + spark.table(f"{db}.archive").count() == total
     assert spark.table(f"{db}.archived_listing").count() == 1 and spark.table(f"{db}.listing").count() == 1
+
+
+def _contents(spark, db):
+    """Rows of each file in the live table and in the archive, and the entries of both listings."""
+    rows = lambda table: sorted(tuple(r) for r in spark.table(f"{db}.{table}").select("source_file", "Date", "Passengers").collect())
+    names = lambda table: sorted(r[0] for r in spark.table(f"{db}.{table}").select("file_name").collect())
+    return rows("live"), rows("archive"), names("listing"), names("archived_listing")
+
+
+def test_a_file_archived_and_restored_three_times_keeps_every_row(spark, db):
+    files = ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"]
+    _tables(spark, db, files)
+    names = [f"{db}.{t}" for t in ("live", "archive", "listing", "archived_listing")]
+    restore_file(spark, *names, files[0])
+    before = sorted(tuple(r) for r in spark.table(f"{db}.live").select("source_file", "Date", "Passengers").collect())
+    for _ in range(3):
+        assert archive_oldest(spark, *names).count() == 3
+        assert _contents(spark, db)[2:] == (files[1:], files[:1])
+        restore_file(spark, *names, files[0])
+        restore_file(spark, *names, files[0])
+        assert _contents(spark, db) == (before, [], files, [])
+
+
+def test_deliveries_with_the_same_entry_are_all_kept(spark, db):
+    name = "rawTransportDataOf_2022_01.csv"
+    total = _tables(spark, db, [name])
+    names = [f"{db}.{t}" for t in ("live", "archive", "listing", "archived_listing")]
+    delivery, entry = spark.table(f"{db}.live").toPandas(), spark.table(f"{db}.listing").collect()
+    for again in range(1, 4):
+        assert archive_oldest(spark, *names).count() == total
+        assert spark.table(f"{db}.archive").count() == again * total
+        # the file lands again, unchanged and with the same listing entry
+        spark.createDataFrame(delivery, spark.table(f"{db}.live").schema).write.mode("append").partitionBy("source_file").format("parquet").saveAsTable(f"{db}.live")
+        spark.createDataFrame(entry, spark.table(f"{db}.listing").schema).write.mode("append").insertInto(f"{db}.listing")
+    restore_file(spark, *names, name)
+    assert spark.table(f"{db}.live").count() == 4 * total and spark.table(f"{db}.archive").count() == 0
+
+
+@pytest.mark.parametrize("action", ["archive", "restore"])
+def test_a_crash_at_any_step_is_completed_by_a_rerun(spark, db, monkeypatch, action):
+    files = ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"]
+    _tables(spark, db, files)
+    names = [f"{db}.{t}" for t in ("live", "archive", "listing", "archived_listing")]
+    archive, restore = lambda: archive_oldest(spark, *names), lambda: restore_file(spark, *names, files[0])
+    live = _contents_after(spark, db, archive, restore)
+    builder = f"_{action}_steps"
+    steps = getattr(retention, builder)
+    for broken in range(5 if action == "archive" else 6):
+        if action == "restore":
+            archive()
+
+        def crashing(*given):
+            name, take = steps(*given)[broken]
+
+            def crash(paths):
+                # the step has done its work, but is not in the log
+                take(paths)
+                raise RuntimeError("made-up crash")
+
+            return [*steps(*given)[:broken], (name, crash), *steps(*given)[broken + 1 :]]
+
+        with monkeypatch.context() as patched:
+            patched.setattr(retention, builder, crashing)
+            with pytest.raises(RuntimeError, match="made-up"):
+                (archive if action == "archive" else restore)()
+        if action == "archive":
+            assert archive().count() == 3
+            assert _contents(spark, db)[2:] == (files[1:], files[:1])
+        restore()
+        assert _contents(spark, db) == (live, [], files, [])
+
+
+def _contents_after(spark, db, archive, restore):
+    """The live rows, once the archive tables exist."""
+    archive()
+    restore()
+    return _contents(spark, db)[0]
