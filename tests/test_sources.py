@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwise.schema import RAW_SCHEMA, TRIP_COLUMNS
 from tripwise.sources.catalog import catalog_sql, preview
-from tripwise.sources.files import CsvZone, csv_batch_sink, file_manifest, monthly_raw_sink, read_batches, write_batches
+from tripwise.sources.files import NULL_MARKER, CsvZone, csv_batch_sink, file_manifest, monthly_raw_sink, read_batches, write_batches, write_raw_files
 
 
 def _rows(n, month=1):
@@ -71,3 +71,22 @@ def test_catalog_sql_restores_namespace(spark):
     df = preview(catalog_sql(spark, "SELECT * FROM trips", "tripwise_cat"))
     assert spark.catalog.currentDatabase() == before
     assert df.count() == 20
+
+
+# made-up names with everything that CSV could take for something else
+ODD_TEXTS = ["North\nGate", "a\r\nb", "\r", "\\N", "\\n", "\\", "a\\", "\\-", '"', 'a"b', '\\"', '"a\\"', "a,b", "", " ", " x ", "# x", None, "é\u2028"]
+
+
+def test_every_text_survives_csv(spark):
+    root = tempfile.mkdtemp(prefix="tripwise-text-")
+    rows = [(datetime.date(2022, 1 + i % 2, 1), "Bus", t, "08:00", t, i, t, "B", 0) for i, t in enumerate(ODD_TEXTS)]
+    trips = spark.createDataFrame(rows, RAW_SCHEMA).repartition(3)
+    key = lambda rows: sorted(map(tuple, rows), key=lambda row: row[5])
+    monthly_raw_sink(trips, f"{root}/batches")
+    assert key(read_batches(spark, f"{root}/batches", "csv", schema=RAW_SCHEMA).select(*TRIP_COLUMNS).collect()) == rows
+    write_raw_files(trips, f"{root}/raw", parts=2)
+    zone = CsvZone(spark, f"{root}/raw", null_value=NULL_MARKER)
+    assert key(zone.scan().select(*TRIP_COLUMNS).collect()) == rows
+    entries = [(r["file_name"], r["file_path"]) for r in zone.listing().collect()]
+    assert sorted(n for n, _ in entries) == ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"]
+    assert key(zone.read(entries).select(*TRIP_COLUMNS).collect()) == rows

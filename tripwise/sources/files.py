@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.functions.batches import month_batch_key
 from tripwise.schema import RAW_SCHEMA, TRIP_COLUMNS
+from tripwise.session import work_folder
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -40,6 +41,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 #: Stands for null in the CSV files written here, so that empty text stays empty text.
 NULL_MARKER = "\\N"
+#: Written for characters that would end a line or be taken for an escape, so that every text comes back and files can be split at line ends.
+ESCAPES = (("\\", "\\-"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _texts(df: DataFrame, change, keep: Sequence[str] = ()) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) and f.name not in keep else F.col(f"`{f.name}`") for f in df.schema])
+
+
+def _replaced(text: Column, pairs) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def escaped(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``df`` with :data:`ESCAPES` in all text columns but ``keep``."""
+    return _texts(df, lambda c: _replaced(c, ESCAPES), keep)
+
+
+def unescaped(df: DataFrame, null_value: str | None, keep: Sequence[str] = ()) -> DataFrame:
+    """Undoes :func:`escaped` for files written by this library, which are those with its null marker."""
+    if null_value != NULL_MARKER:
+        return df
+    pairs = [(new, old) for old, new in reversed(ESCAPES)]
+    return _texts(df, lambda c: F.when(c.contains("\\"), _replaced(c, pairs)).otherwise(c), keep)
 
 
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema=RAW_SCHEMA, null_value: str | None = None) -> DataFrame:
@@ -60,6 +86,12 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema=RAW_SCHEMA,
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def _of_file(lines: DataFrame, root_uri: str, null_value: str | None) -> DataFrame:
+    """Trip lines with the ``source_file`` they were read from."""
+    named = lines.withColumn("source_file", raw_file_name(entry_of(F.col("_metadata.file_path"), root_uri)))
+    return unescaped(named, null_value, ["source_file"])
+
+
 def entry_of(file_path_col, root_uri: str, encoded: bool = True):
     """Folder or file name of the zone entry a file belongs to: the first path component below the root.
 
@@ -120,8 +152,7 @@ class CsvZone:
             schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("source_file", T.StringType())])
             return self.spark.createDataFrame([], schema)
         root_uri = qualify(self.spark, self.root)
-        df = csv_scan(self.spark, paths, self.schema, self.null_value)
-        return df.withColumn("source_file", raw_file_name(entry_of(F.col("_metadata.file_path"), root_uri)))
+        return _of_file(csv_scan(self.spark, paths, self.schema, self.null_value), root_uri, self.null_value)
 
     def scan(self) -> DataFrame:
         """Every trip line of the zone with ``source_file``."""
@@ -129,8 +160,7 @@ class CsvZone:
         reader = self.spark.read.option("header", True).schema(self.schema).option("enforceSchema", False)
         if self.null_value is not None:
             reader = reader.option("nullValue", self.null_value)
-        df = reader.option("recursiveFileLookup", True).csv(self.root)
-        return df.withColumn("source_file", raw_file_name(entry_of(F.col("_metadata.file_path"), root_uri)))
+        return _of_file(reader.option("recursiveFileLookup", True).csv(self.root), root_uri, self.null_value)
 
 
 class TableZone:
@@ -170,17 +200,14 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
     Dynamic partition overwrite makes a retried write of the same batches safe:
     their partitions are replaced as a whole, and every other batch is left alone.
     """
-    writer = (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .format(fmt)
-    )
+    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    earlier = [b for b in batches if path_exists(df.sparkSession, f"{path}/{partition_col}={escape(b)}")]
+    # few tasks write into each batch, so that a large cluster does not leave thousands of small files; a large batch is split
+    rows = (escaped(df, [partition_col]) if fmt == "csv" else df).hint("rebalance", F.col(partition_col))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).format(fmt)
     if fmt == "csv":
         writer = exact_csv(writer, NULL_MARKER)
     writer.save(path)
-    escape = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    earlier = [b for b in batches if path_exists(df.sparkSession, f"{path}/{partition_col}={escape(b)}")]
     if earlier:
         filled = {r[0] for r in df.filter(F.col(partition_col).isin(earlier)).select(partition_col).distinct().collect()}
         for batch in set(earlier) - filled:
@@ -202,6 +229,8 @@ def read_batches(
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", schema is None).option("nullValue", NULL_MARKER)
     df = reader.load(path)
+    if fmt == "csv":
+        df = unescaped(df, NULL_MARKER, ["batch"])
     if batches is not None:
         df = df.filter(F.col("batch").isin(list(batches)))
     return df
@@ -213,6 +242,37 @@ def monthly_raw_sink(trips: DataFrame, path: str, fmt: str = "csv") -> None:
     write_batches(monthly, path, fmt)
 
 
+def write_raw_files(trips: DataFrame, zone_root: str, markers: str | None = None, parts: int | None = None) -> None:
+    """Writes dated trips as one raw file per calendar month, ``rawTransportDataOf_yyyy_MM.csv``, each a folder of part files.
+
+    A raw file appears in the zone once it is whole.  With ``markers``, a small file that holds
+    its name (``<raw file>.ready``) follows in that folder, for streams that take in files of
+    several parts.  ``parts`` is the number of parts of a month with enough rows.  A raw file
+    that is already there is an error.
+    """
+    spark = trips.sparkSession
+    staging = work_folder(spark, "raw-files")
+    monthly = escaped(trips.filter(F.col("Date").isNotNull()).select(*TRIP_COLUMNS, month_batch_key("Date").alias("batch")), ["batch"])
+    monthly = monthly.repartition(parts) if parts else monthly.hint("rebalance", F.col("batch"))
+    exact_csv(monthly.write.partitionBy("batch"), NULL_MARKER).csv(staging)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in (zone_root, markers) if markers else (zone_root,):
+        fs.mkdirs(path(folder))
+    for status in fs.listStatus(path(staging)):
+        key = status.getPath().getName()
+        if not key.startswith("batch="):
+            continue
+        name = f"raw{key.removeprefix('batch=')}.csv"
+        target = path(f"{zone_root}/{name}")
+        if fs.exists(target) or not fs.rename(status.getPath(), target):
+            raise FileExistsError(f"{zone_root}/{name}")
+        if markers:
+            marker = fs.create(path(f"{markers}/{name}.ready"), False)
+            marker.write(name.encode())
+            marker.close()
+
+
 def file_manifest(spark: SparkSession, zone_root: str) -> DataFrame:
     """The entries of a raw zone folder as a table (see :meth:`CsvZone.listing`)."""
     return CsvZone(spark, zone_root).listing()
