@@ -143,3 +143,11 @@ def test_frequent_lines_of_small_and_very_large_hosts(spark):
     docs = spark.range(30_008).select(F.when(small, "small").otherwise("large").alias("source"), has_menu.alias("has_menu"), text.alias("text"))
     found = line_quality.quality_verdicts(docs).groupBy("source", "has_menu", "kept").count().collect()
     assert {tuple(r) for r in found} == {("small", True, False, 4), ("small", False, True, 4), ("large", True, False, 100), ("large", False, True, 29_900)}
+
+
+def test_a_sentence_that_few_of_many_texts_share_stays(spark):
+    # made-up host of 100,000 texts, 20 of which consist of one ordinary sentence and a few words
+    own = F.regexp_replace(F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop"), "(.{4})", "$1 ")
+    text = F.when(F.col("id") < 20, F.concat(F.lit("thank you very much for your help with this, it works for me now\n"), F.substring(own, 1, 12))).otherwise(own)
+    docs = spark.range(100_000).select(F.lit("forum").alias("source"), text.alias("text"))
+    assert line_quality.quality_verdicts(docs).where("NOT kept").count() == 0

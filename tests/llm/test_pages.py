@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tracemalloc
 import zipfile
 
 from pyarrow import fs
@@ -67,3 +68,22 @@ def test_style_tree_has_the_furniture(spark):
     tree = style_tree(pages.selectExpr("'host' AS host", "html"), "host").collect()
     assert sorted(r["importance"] < MIN_IMPORTANCE for r in tree) == [False, True, True, True, True]
     assert {r["page_id"]: r["text"] for r in main_text(pages).collect()} == {i: f"Story {i}" for i in range(12)}
+
+
+def test_pages_that_share_their_article_keep_it(spark):
+    article = "The bridge was opened again on Monday after a year of repairs. " * 3
+    page = lambda i, body: f"<html><body><div id='top'>Home News Sport</div>{body}<p>Printed at 10:0{i}</p><!-- session {i} --></body></html>"
+    rows = [(f"http://{host}.example/{i}", page(i if host != "same" else 0, body)) for host, body in
+            (("same", f"<p>{article}</p>"), ("marked", f"<article><p>{article}</p></article>"), ("plain", f"<div><p>{article}</p></div>")) for i in range(6)]
+    found = main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert len(found) == 18 and all(article.strip() in r["text"] for r in found)
+
+
+def test_deep_and_broken_markup():
+    deep = "<div class='ad x'>" * 50_000 + "text" + "</b></i>" * 1000
+    tracemalloc.start()
+    assert [line for _, line in blocks(deep)] == ["text"]
+    assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    tracemalloc.stop()
+    assert [line for _, line in blocks('<p class="x>One')] == ["One"]
+    assert [line for _, line in blocks('<p title="a > b">One<p title=\'">Two')] == ["One", "Two"]

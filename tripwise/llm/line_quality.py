@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tripwise.session import materialised
 
-#: A host's line is removed if it is in at least this many of the host's distinct texts, however many there are.
-MANY_DOCUMENTS = 20
-#: In a host with few texts, it is also removed if it is in more than this share of them ...
-MAX_DOCUMENT_SHARE = 0.01
-#: ... and in at least this many.
+#: A host's line is removed if it is in at least this many of the host's distinct texts ...
 MIN_DOCUMENTS = 3
+#: ... and in this many for each square root of their number: in 5% of 100, 0.5% of 10,000 and 0.05% of a million texts.
+#: A share alone would miss the menu of one section of a large host; a number alone would remove what people happen to repeat there.
+PER_ROOT = 0.5
 #: A document is depleted if less than this share of its word characters is left.
 MIN_LEFT = 0.5
 #: Fewer words than this fail.
@@ -94,7 +93,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", text: str = "text")
     per_text = used.groupBy("__host", "__text", "line").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
     spread = per_text.groupBy("__host", "line").agg(F.count("*").alias("documents"))
     hosts = rows.select("__host", "__text").distinct().groupBy("__host").agg(F.count("*").alias("texts"))
-    often = (F.col("documents") >= MANY_DOCUMENTS) | (F.col("documents") > F.col("texts") * MAX_DOCUMENT_SHARE)
+    often = F.col("documents") >= PER_ROOT * F.sqrt("texts")
     frequent = spread.where(F.col("documents") >= MIN_DOCUMENTS).join(hosts, "__host").where(often)
     copies = rows.groupBy("__host", "__text").agg(F.count("*").alias("copies"))
     cut = per_text.join(frequent.select("__host", "line"), ["__host", "line"]).groupBy("__host", "__text").agg(F.sum("chars").alias("cut"))

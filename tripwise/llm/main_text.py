@@ -15,7 +15,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ from tripwise.session import materialised
 MIN_IMPORTANCE = 0.2
 #: A host's tree says nothing before it has this many different pages.
 MIN_PAGES = 5
+#: Share of a page's main text that the style tree always leaves.
+MIN_KEPT = 0.25
 #: Parts into which a host's pages are dealt when its tree is joined to them, so that a large host is spread.
 HOST_PARTS = 64
 #: How fast a node's own presentation outweighs its content as it takes more shapes.
@@ -51,49 +54,99 @@ INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em
 #: Elements that end an open element of the same kind, or an open paragraph.
 SELF_CLOSING = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.DOTALL)
+# a tag whose last quote is never closed ends at its first >
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*(?=>|\Z)|[^>]*)(?:>|\Z)""", re.DOTALL)
 _NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 
 
+@dataclass(eq=False, slots=True)
+class Mark:
+    """An element whose names mark furniture, and the innermost such element around it."""
+
+    outer: Mark | None
+    #: Characters of text in it.
+    size: int = 0
+
+    def all(self) -> Iterator[Mark]:
+        """This element and those around it."""
+        mark = self
+        while mark:
+            yield mark
+            mark = mark.outer
+
+
 class Place(NamedTuple):
     """Where a block of text stands: the element around it, and what is known from those further out."""
 
     tag: str = ""
-    path: str = ""
+    #: Stands for the chain of tags and names down to the element.
+    node: int = 0
     #: In an element that by its tag is not part of an article, or hidden.
     noise: bool = False
     #: In an ``article`` or ``main`` element.
     inside: bool = False
-    #: Numbers of the elements around it whose names mark furniture.
-    marks: tuple[int, ...] = ()
-    #: Number of the innermost ``article`` element and the marks around that.
-    article: tuple[int, tuple[int, ...]] | None = None
+    mark: Mark | None = None
+    #: Number of the innermost ``article`` element and the mark around that.
+    article: tuple[int, Mark | None] | None = None
+
 
+def blocks(page: str | None, weak: Container[int] = ()) -> list[tuple[int, str]]:
+    """The blocks of the page's main text, in order: node of the style tree and text.
 
-def blocks(page: str | None, weak: Container[int] = ()) -> list[tuple[str, str]]:
-    """The blocks of the page's main text, in order: style path and text.
+    Blocks of ``weak`` nodes and of noise elements are left out.  If the page has
+    ``article`` or ``main`` elements, only blocks inside them count.  Elements whose names
+    mark furniture go too, but not those around the longest ``article`` or with half of the text.
 
-    Blocks of ``weak`` nodes of the style tree and of noise elements are left out.  If
-    the page has ``article`` or ``main`` elements, only blocks inside them count.
-    Elements whose names mark furniture go too, but not those around the longest
-    ``article`` or with half of the text.
+    Where pages of a host share their article, its nodes look weak.  So if no more than
+    :data:`MIN_KEPT` of the main text would be left without them, they stay.
     """
-    found = [(at, line) for at, line in branches(page) if not at.noise and not (weak and _hash(at.path) in weak)]
-    articles, sizes = Counter(), Counter()
+    found = [(at, line) for at, line in branches(page) if not at.noise]
+    whole = _main_blocks(found)
+    if weak:
+        left = _main_blocks([(at, line) for at, line in found if at.node not in weak])
+        if _size(left) > MIN_KEPT * _size(whole):
+            whole = left
+    return [(at.node, line) for at, line in whole]
+
+
+def _size(found: list[tuple[Place, str]]) -> int:
+    return sum(len(line) for _, line in found)
+
+
+def _main_blocks(found: list[tuple[Place, str]]) -> list[tuple[Place, str]]:
+    """Those of ``found`` that belong to the article, by the page's own tags and names."""
+    articles = Counter()
     for at, line in found:
         if at.article:
             articles[at.article] += len(line)
-    around = max(articles, key=articles.get)[1] if articles else ()
+    nearest = max(articles, key=articles.get)[1] if articles else None
+    around = set(nearest.all()) if nearest else set()
     # an article element among furniture may be a teaser; then it does not replace a longer text outside
     within = sum(len(line) for at, line in found if at.inside)
-    outside = sum(len(line) for at, line in found if not at.inside and not at.marks)
-    if within and (within >= outside or any(at.inside and not at.marks for at, _ in found)):
+    outside = sum(len(line) for at, line in found if not at.inside and not at.mark)
+    if within and (within >= outside or any(at.inside and not at.mark for at, _ in found)):
         found = [(at, line) for at, line in found if at.inside]
+
+    inner_last: dict[Mark, None] = {}
+    for mark in dict.fromkeys(at.mark for at, _ in found if at.mark):
+        chain = []
+        for one in mark.all():
+            if one in inner_last:
+                break
+            one.size = 0
+            chain.append(one)
+        inner_last.update(dict.fromkeys(reversed(chain)))
     for at, line in found:
-        sizes.update(dict.fromkeys(at.marks, len(line)))
-    half = sum(len(line) for _, line in found) / 2
-    furniture = {mark for mark, size in sizes.items() if size < half and mark not in around}
-    return [(at.path, line) for at, line in found if furniture.isdisjoint(at.marks)]
+        if at.mark:
+            at.mark.size += len(line)
+    for mark in reversed(inner_last):
+        if mark.outer:
+            mark.outer.size += mark.size
+    half, furniture = _size(found) / 2, set()
+    for mark in inner_last:
+        if mark.outer in furniture or (mark.size < half and mark not in around):
+            furniture.add(mark)
+    return [(at, line) for at, line in found if at.mark not in furniture]
 
 
 def branches(page: str | None) -> list[tuple[Place, str]]:
@@ -104,7 +157,7 @@ def branches(page: str | None) -> list[tuple[Place, str]]:
     sibling, stray end tags are ignored.
     """
     found: list[tuple[Place, str]] = []
-    stack, opened = [Place()], 0
+    stack, opened, inside_of = [Place()], 0, Counter()
     text: list[str] = []
 
     def flush() -> None:
@@ -115,10 +168,12 @@ def branches(page: str | None) -> list[tuple[Place, str]]:
 
     def close(tags: str) -> None:
         wanted = tags.split()
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in wanted:
-                del stack[depth:]
-                return
+        if any(inside_of[tag] for tag in wanted):
+            while True:
+                last = stack.pop().tag
+                inside_of[last] -= 1
+                if last in wanted:
+                    return
 
     page, at = page or "", 0
     while match := _MARKUP.search(page, at):
@@ -140,19 +195,19 @@ def branches(page: str | None) -> list[tuple[Place, str]]:
             flush()
             if tag in VOID_TAGS:
                 continue
-            if any(s.tag == "p" for s in stack):
-                close("p")
+            close("p")
             if tag in SELF_CLOSING:
                 close(SELF_CLOSING[tag])
             names, hidden, marked = _names(match[3])
-            _, path, noise, inside, marks, article = stack[-1]
+            _, node, noise, inside, mark, article = stack[-1]
             opened += 1
+            inside_of[tag] += 1
             if tag == "article":
-                article = (opened, marks)
+                article = (opened, mark)
             if marked and tag not in CONTENT_TAGS:
-                marks += (opened,)
+                mark = Mark(mark)
             noise |= hidden or tag in NOISE_TAGS or (tag == "header" and not inside)
-            stack.append(Place(tag, f"{path}/{tag}{names}", noise, inside or tag in ("article", "main"), marks, article))
+            stack.append(Place(tag, _hash(f"{node}/{tag}{names}"), noise, inside or tag in ("article", "main"), mark, article))
     text.append(page[at:])
     flush()
     return found
@@ -176,16 +231,16 @@ def _hash(value: str) -> int:
 def style_tree(pages: DataFrame, host: str, html_col: str = "html") -> DataFrame:
     """The nodes of every host's style tree with text: ``host``, ``node``, ``pages``, ``importance`` (0 to 1).
 
-    The tree has all branches of the pages, furniture included.  Identical pages count once.  A node's presentation on a page is how many blocks it
-    has there.  A text's entropy is 0 if one page has it and 1 if all have.
+    The tree has all branches of the pages, furniture included.  Pages with the same text in
+    the same places count once.  A node's presentation on a page is how many blocks it has there.  A text's entropy is 0 if one page has it and 1 if all have.
     """
     def nodes(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"node": pa.int64(), "text": pa.int64()}))
-        return pa.array([[{"node": node, "text": line} for node, line in dict.fromkeys((_hash(at.path), _hash(line)) for at, line in branches(p))] for p in column.to_pylist()], type=kind)
+        return pa.array([[{"node": node, "text": line} for node, line in dict.fromkeys((at.node, _hash(line)) for at, line in branches(p))] for p in column.to_pylist()], type=kind)
 
     # if it were deterministic, Spark would parse twice: once only to skip pages without nodes
     seen = F.arrow_udf(nodes, "array<struct<node:long,text:long>>").asNondeterministic()(F.col(html_col))
-    laid = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.xxhash64(html_col).alias("page"), seen.alias("b"))
+    laid = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), seen.alias("b")).withColumn("page", F.xxhash64("b"))
     texts = materialised(laid.dropDuplicates(["host", "page"]), "style-tree").select("host", "page", F.inline("b"))
 
     shapes = texts.groupBy("host", "node", "page").agg(F.count("*").alias("blocks")).groupBy("host", "node", "blocks").agg(F.count("*").alias("n"))
