@@ -243,7 +243,8 @@ def train(
     usable = labelled.select(F.col(text).alias("t"), F.col(language).alias("l"), F.xxhash64(order, text).alias("h")).where("t IS NOT NULL AND l IS NOT NULL")
     turn = F.dense_rank().over(Window.partitionBy("l").orderBy("h"))
     last = usable.select("l", "h", turn.alias("n")).where(F.col("n") <= texts).groupBy("l").agg(F.max("h").alias("last"))
-    sample = usable.join(last, "l").where("h <= last").select("l", "h", _sampled(words)("t", "h").alias("p")).dropDuplicates(["l", "h"])
+    # one row for each language, as many as the model itself has
+    sample = usable.join(F.broadcast(last), "l").where("h <= last").select("l", "h", _sampled(words)("t", "h").alias("p")).dropDuplicates(["l", "h"])
     return fit([(passage, row["l"]) for row in sorted(sample.collect(), key=lambda row: (row["l"], row["h"])) for passage in row["p"]])
 
 
