@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.operators.aggregates import peak_hours, route_stats
+from tripwise.operators.aggregates import mean_passengers, peak_hours, route_stats
 from tripwise.operators.enrich import enrich_trips
 from tripwise.schema import RAW_SCHEMA
 
@@ -52,6 +52,12 @@ def test_transport_as_coded(golden):
     assert out["08:40"]["ArrivalTime"] == "09:24"
 
 
+def test_mean_passengers_is_over_trips_not_hours(golden):
+    assert [tuple(r) for r in mean_passengers(golden).collect()] == [("TransportDataOf_2021_01", 45.0)]
+    assert [tuple(r) for r in mean_passengers(golden, []).collect()] == [(45.0,)]
+    assert {r["Route"]: r["MeanPassengers"] for r in mean_passengers(golden, ["Route"]).collect()} == {"Route_1": 145 / 3, "Route_2": 60.0, "Route_3": 25.0}
+
+
 def test_peakhour_both_modes(golden):
     corrected = {r["DepartureHour"]: (r["AvgPassengers"], r["Peak_hour"]) for r in peak_hours(golden).collect()}
     assert corrected == {3: (1.0, False), 8: (45.0, True), 9: (55.0, True), 22: (56.33, True)}

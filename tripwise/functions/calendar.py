@@ -34,8 +34,3 @@ def month_key(c: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(c), "month")
-
-
-def midnight_utc_seconds(d: Column) -> Column:
-    """Unix seconds of 00:00 UTC on a date, independent of the session time zone."""
-    return F.unix_date(d).cast("long") * 86400

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions.batches import BATCH_PREFIX, batch_key, file_month, is_data_file
+from tripwise.functions.batches import BATCH_PREFIX, file_month
 from tripwise.functions.clocks import clock_minutes, is_valid_clock
 from tripwise.operators.enrich import enrich_trips
 from tripwise.schema import TRANSPORT_COLUMNS, TRIP_COLUMNS
@@ -205,11 +205,6 @@ def standardize_text_values(records: DataFrame) -> DataFrame:
     )
 
 
-def data_file_trips(records: DataFrame) -> DataFrame:
-    """Lines of ``.csv`` files with their batch key."""
-    return records.filter(is_data_file("source_file")).withColumn("batch", batch_key("source_file"))
-
-
 def clean_transport(trips: DataFrame) -> DataFrame:
     """Enriched trips over validated, deduplicated trips, each under the smallest batch of its copies.
 
