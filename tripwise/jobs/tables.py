@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.functions.batches import is_data_file
 from tripwise.jobs.incremental import write_outputs
 from tripwise.operators import quality as q
-from tripwise.schema import TRIP_COLUMNS
+from tripwise.operators.enrich import enrich_trips
+from tripwise.operators.lineage import row_outcomes
+from tripwise.schema import TRANSPORT_COLUMNS, TRIP_COLUMNS
 from tripwise.session import materialised, work_folder
 from tripwise.sources.files import monthly_raw_sink, path_exists, read_batches, write_batches
+from tripwise.sources.tables import with_batch
 
 
 class RowCountMismatch(RuntimeError):
@@ -69,13 +73,44 @@ def write_clean_transport(spark: SparkSession, trips: DataFrame, path: str) -> N
     of other batches too: the table is always written whole, and a batch left without
     trips becomes empty.
     """
-    table = materialised(q.clean_transport(trips), "clean")
+    _write_whole(spark, materialised(q.clean_transport(trips), "clean"), path)
+
+
+def _write_whole(spark: SparkSession, table: DataFrame, path: str) -> None:
+    """Writes ``table`` by batch; batches that it no longer holds become empty."""
     earlier = []
     if path_exists(spark, path):
         earlier = [r[0] for r in read_batches(spark, path, schema=table.schema).select("batch").distinct().collect()]
     write_batches(table, path, batches=earlier)
 
 
+def account_rows(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Writes the clean trip table to ``path`` and returns what became of every trip line, per source file.
+
+    See :func:`tripwise.operators.lineage.row_outcomes` for the columns.  The table is read
+    back and compared with the lines counted as published; :class:`RowCountMismatch` is
+    raised if a batch misses a row or has one too many.
+    """
+    lines = with_batch(records)
+    judged = materialised(q.validate(q.dedupe(lines), "first_source", lines.select("source_file")), "judged-trips")
+    published = enrich_trips(judged.filter("valid"), "corrected").select(*TRANSPORT_COLUMNS)
+    _write_whole(spark, published, path)
+    check_same_rows(published, read_batches(spark, path, schema=published.schema))
+    return row_outcomes(records.select("source_file", is_data_file(F.col("source_file")).alias("data_file")), judged)
+
+
+def check_same_rows(expected: DataFrame, written: DataFrame) -> None:
+    """Fails if a batch of ``written`` does not hold the rows of ``expected``, in any order: neither their number nor the sum of their hashes may differ."""
+    def digest(table, name):
+        hashes = F.sum(F.xxhash64(*sorted(expected.columns)).cast("decimal(20,0)"))
+        return table.groupBy("batch").agg(F.struct(F.count(F.lit(1)).alias("rows"), hashes.alias("hashes")).alias(name))
+
+    both = digest(expected, "expected").join(digest(written, "written"), "batch", "full")
+    wrong = both.filter(~F.col("expected").eqNullSafe(F.col("written"))).first()
+    if wrong:
+        raise RowCountMismatch(f"batch {wrong['batch']}: {wrong['expected']} expected, {wrong['written']} written")
+
+
 def write_monthly_split(trips: DataFrame, path: str) -> None:
     """Writes trips as one raw CSV partition per service month, replacing those months."""
     monthly_raw_sink(trips, path, "csv")

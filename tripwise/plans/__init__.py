@@ -7,7 +7,7 @@ every query name to its function, for the command line and the tests.
 
 from __future__ import annotations
 
-from tripwise.plans import backfill, batches, generate, models, network, planning, quality, reports
+from tripwise.plans import backfill, batches, generate, lineage, models, network, planning, quality, reports
 
 QUERIES = {
     name: getattr(module, name)
@@ -99,8 +99,11 @@ QUERIES = {
                 "fleet_needed_daily",
                 "long_delay_circumstances",
                 "route_overlap",
+                "peak_trip_plan",
+                "vehicle_blocks",
             ),
         ),
+        (lineage, ("trip_star_schema", "batch_drift_report", "raw_row_accounting", "as_coded_differences")),
         (
             models,
             (
