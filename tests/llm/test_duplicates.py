@@ -9,9 +9,10 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from tripwise.llm.simhash_dedup import golay_keys, near_duplicate_groups, representatives
+from tripwise.llm.simhash_dedup import fingerprints, golay_keys, link_fingerprints, near_duplicate_groups, representatives
 from tripwise.llm.substring_dedup import repeated_word_windows
 from tripwise.llm.suffix_dedup import repeated_strings, suffix_ranks
+from tripwise.operators.components import connected_components
 
 
 def _covered(parts, length, counts):
@@ -82,3 +83,11 @@ def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
         docs = stage(spark, docs, "")
         found = sorted((r["text"][0], r["doc_id"]) for r in docs.collect())
         assert found == [("a", None), ("b", 7), ("c", 7), ("d", 8), ("e", 5), ("f", 9)]
+
+
+def test_near_duplicates_are_found_without_broadcasts(docs, capsys):
+    # the last joins read what earlier ones wrote; all of them grow with the documents
+    for table in (near_duplicate_groups(docs), link_fingerprints(fingerprints(docs)), connected_components(docs.selectExpr("doc_id AS u", "doc_id + 1 AS v"))):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
