@@ -87,7 +87,7 @@ def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
 
 def test_near_duplicates_are_found_without_broadcasts(docs, capsys):
     # the last joins read what earlier ones wrote; all of them grow with the documents
-    for table in (near_duplicate_groups(docs), link_fingerprints(fingerprints(docs)), connected_components(docs.selectExpr("doc_id AS u", "doc_id + 1 AS v"))):
+    for table in (near_duplicate_groups(docs), representatives(docs), link_fingerprints(fingerprints(docs)), connected_components(docs.selectExpr("doc_id AS u", "doc_id + 1 AS v"))):
         table.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
