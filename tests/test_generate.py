@@ -96,3 +96,9 @@ def test_routes_are_numbered_without_gaps(spark):
     got = g.numbered_routes(names).collect()
     assert sorted(r["number"] for r in got) == list(range(700))
     assert {r["Route"] for r in got} == {f"R{i}" for i in range(700)}
+
+
+def test_many_tasks_share_the_slots(spark):
+    days = spark.createDataFrame([(datetime.date(2021, 1, 1), 300), (datetime.date(2021, 1, 2), 100)], "Date date, trips int")
+    tasks = g.slots_from_counts(days, chunk=10).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 5 and max(r["count"] for r in tasks) <= 100 and sum(r["count"] for r in tasks) == 400

@@ -36,6 +36,8 @@ WEATHER_DAYS_PER_MONTH = 5
 
 # Slots generated by one task row when days carry their own trip counts.
 SLOTS_PER_CHUNK = 50_000
+# Chunks generated by one task, if all are full.
+CHUNKS_PER_TASK = 4
 # Largest list of disruption days joined by broadcast; longer lists use a shuffle join.
 MAX_BROADCAST_DAYS = 1_000_000
 # Groups in which the data's routes are numbered, so that no task sorts all of them.
@@ -84,13 +86,16 @@ def slots_from_counts(days: DataFrame, count_col: str = "trips", chunk: int = SL
 
     Each day is first cut into chunks of at most ``chunk`` slots and the chunks
     are spread over tasks, so a busy day is generated by many tasks rather
-    than one.
+    than one.  The number of tasks follows from the number of slots: chunks are tiny
+    until they are filled, so their size says nothing about the work.
     """
     n = F.col(count_col).cast("long")
     chunks = days.filter(n > 0).select(
         "Date", n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))).alias("_chunk")
     )
-    spread = chunks.repartition("Date", "_chunk")
+    chunks = materialised(chunks, "chunks")
+    slots = chunks.filter("_chunk = 0").agg(F.sum("_n")).first()[0] or 0
+    spread = chunks.repartition(1 + slots // (CHUNKS_PER_TASK * chunk))
     first = F.col("_chunk") * chunk
     last = F.least(first + chunk, F.col("_n")) - 1
     return spread.select("Date", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("slot"))
