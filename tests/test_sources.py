@@ -90,3 +90,12 @@ def test_every_text_survives_csv(spark):
     entries = [(r["file_name"], r["file_path"]) for r in zone.listing().collect()]
     assert sorted(n for n, _ in entries) == ["rawTransportDataOf_2022_01.csv", "rawTransportDataOf_2022_02.csv"]
     assert key(zone.read(entries).select(*TRIP_COLUMNS).collect()) == rows
+
+
+def test_raw_files_have_more_parts_if_there_are_many_rows(spark, monkeypatch):
+    monkeypatch.setattr("tripwise.sources.files.ROWS_PER_TASK", 50)
+    columns = [F.lit(datetime.date(2021, 1, 5)).alias("Date"), *[F.col("id").cast("string").alias(c) for c in TRIP_COLUMNS if c != "Date"]]
+    root = f"{tempfile.mkdtemp()}/raw"
+    write_raw_files(spark.range(400).select(*columns), root, parts=2)
+    parts = [f for f in os.listdir(f"{root}/rawTransportDataOf_2021_01.csv") if f.endswith(".csv")]
+    assert len(parts) == 8 and spark.read.option("header", True).csv(root, recursiveFileLookup=True).count() == 400
