@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripwise.schema import RAW_SCHEMA, TRIP_COLUMNS
 from tripwise.sources.catalog import catalog_sql, preview
 from tripwise.sources.files import NULL_MARKER, CsvZone, csv_batch_sink, file_manifest, monthly_raw_sink, read_batches, write_batches, write_raw_files
+from tripwise.sources.tables import read_table
 
 
 def _rows(n, month=1):
@@ -99,3 +100,16 @@ def test_raw_files_have_more_parts_if_there_are_many_rows(spark, monkeypatch):
     write_raw_files(spark.range(400).select(*columns), root, parts=2)
     parts = [f for f in os.listdir(f"{root}/rawTransportDataOf_2021_01.csv") if f.endswith(".csv")]
     assert len(parts) == 8 and spark.read.option("header", True).csv(root, recursiveFileLookup=True).count() == 400
+
+
+def test_tasks_read_few_bytes_of_a_table_unless_the_session_says_otherwise(spark):
+    limit, folder = "spark.sql.files.maxPartitionBytes", tempfile.mkdtemp()
+    spark.range(3).write.parquet(f"{folder}/numbers.parquet")
+    before = spark.conf.get(limit)
+    try:
+        for own, expected in (("128m", 16 << 20), ("1g", 1 << 30)):
+            spark.conf.set(limit, own)
+            assert read_table(spark, folder, "numbers").count() == 3
+            assert int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()) == expected
+    finally:
+        spark.conf.set(limit, before)
