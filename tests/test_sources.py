@@ -54,6 +54,13 @@ def test_csv_batch_sink_round_trip_and_single_batch_rewrite(spark):
     assert counts == {"TransportDataOf_2021_01": 2, "TransportDataOf_2021_02": 5}
 
 
+def test_monthly_raw_files_take_little_space(spark, tmp_path):
+    monthly_raw_sink(spark.createDataFrame(_rows(5000), RAW_SCHEMA), str(tmp_path / "raw"))
+    parts = list(tmp_path.glob("raw/batch=*/part-*"))
+    assert parts and sum(p.stat().st_size for p in parts) < 15 * 5000
+    assert sorted(map(tuple, CsvZone(spark, str(tmp_path / "raw"), null_value=NULL_MARKER).scan().select(*TRIP_COLUMNS).collect())) == sorted(_rows(5000))
+
+
 def test_monthly_raw_sink_rebatches_by_service_month(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="tripwise-monthly-"), "raw")
     rows = _rows(3, 1) + _rows(2, 3) + [(None, "Bus", "R", "08:00", "08:05", 1, "A", "B", 0)]

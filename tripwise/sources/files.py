@@ -218,12 +218,21 @@ def exact_csv(writer, null_value: str | None = None):
     return writer.option("nullValue", null_value) if null_value is not None else writer
 
 
-def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col: str = "batch", batches: Sequence[str] = (), gather: bool = True) -> None:
+def write_batches(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_col: str = "batch",
+    batches: Sequence[str] = (),
+    gather: bool = True,
+    compression: str | None = None,
+) -> None:
     """Writes ``df`` partitioned by batch, replacing only the batches present in ``df``.
 
     ``batches`` names batches that ``df`` is meant to hold; one that has earlier rows
     but none in ``df`` becomes empty.  ``gather=False`` saves the shuffle that brings a
     batch's rows together, for rows as they were read from files of one batch each.
+    ``compression`` is one of the format's own, if its default is not wanted.
 
     Dynamic partition overwrite makes a retried write of the same batches safe:
     their partitions are replaced as a whole, and every other batch is left alone.
@@ -236,6 +245,8 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", partition_col:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).format(fmt)
     if fmt == "csv":
         writer = exact_csv(writer, NULL_MARKER)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
     if earlier:
         filled = {r[0] for r in df.filter(F.col(partition_col).isin(earlier)).select(partition_col).distinct().collect()}
@@ -266,9 +277,12 @@ def read_batches(
 
 
 def monthly_raw_sink(trips: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Splits trips into one raw batch per calendar month of ``Date`` and writes them, replacing earlier ones."""
+    """Splits trips into one raw batch per calendar month of ``Date`` and writes them, replacing earlier ones.
+
+    CSV files are compressed with gzip, as trips take several times the space as plain text.
+    """
     monthly = trips.filter(F.col("Date").isNotNull()).select(*TRIP_COLUMNS, month_batch_key("Date").alias("batch"))
-    write_batches(monthly, path, fmt)
+    write_batches(monthly, path, fmt, compression="gzip" if fmt == "csv" else None)
 
 
 def write_raw_files(trips: DataFrame, zone_root: str, markers: str | None = None, parts: int | None = None) -> None:
