@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tripwise.jobs.incremental import build_outputs
+from tripwise.operators import quality
 from tripwise.operators.quality import dedupe
 from tripwise.plans import QUERIES
+from tripwise.schema import TRIP_COLUMNS
 from tripwise.sources.tables import trips
 
 # These tables are written by their queries, so what is looked at is the plan that computes them.
@@ -42,3 +44,18 @@ def test_filter_pushdown_and_column_pruning(spark, sf0001):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     text = " ".join(scan)
     assert "DepartureStation" not in text and "ArrivalStation" not in text and "Date:" not in text
+
+
+def test_trips_move_once_to_be_grouped(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 1000)
+    assert _plan(dedupe(trips(spark, sf0001))).count("Exchange ") == 1
+
+
+def test_trip_with_very_many_copies_is_counted_before_it_moves(spark, sf0001, monkeypatch):
+    lines = trips(spark, sf0001)
+    lines = lines.unionByName(lines.limit(1).crossJoin(spark.range(700)).drop("id")).cache()
+    usual = {tuple(r) for r in dedupe(lines).collect()}
+    assert max(r[10] for r in usual) > 700 and len(usual) == lines.select(*TRIP_COLUMNS).distinct().count()
+    monkeypatch.setattr(quality, "TASK_ROWS", 200)
+    assert "Union" in _plan(dedupe(lines))
+    assert {tuple(r) for r in dedupe(lines).collect()} == usual

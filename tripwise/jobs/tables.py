@@ -30,10 +30,13 @@ def backfill(spark: SparkSession, trips: DataFrame, out_root: str, mode: str = "
     write_outputs(spark, trips, out_root, mode, fmt)
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written by batch to a new folder of the shared work folder, and read back from there."""
+def stored(table: DataFrame, name: str, gather: bool = True) -> DataFrame:
+    """``table`` written by batch to a new folder of the shared work folder, and read back from there.
+
+    For ``gather`` see :func:`tripwise.sources.files.write_batches`.
+    """
     path = work_folder(table.sparkSession, name)
-    write_batches(table, path)
+    write_batches(table, path, gather=gather)
     return read_batches(table.sparkSession, path, schema=table.schema).select(table.columns)
 
 
@@ -63,7 +66,7 @@ def write_quarantine(spark: SparkSession, records: DataFrame, clean_path: str, q
 
 def write_deduplicated(spark: SparkSession, trips: DataFrame, path: str) -> None:
     """Writes one row per distinct trip, under the smallest batch among its copies."""
-    write_batches(q.dedupe(trips).select(*TRIP_COLUMNS, "batch", "copies"), path)
+    write_batches(q.dedupe(trips).select(*TRIP_COLUMNS, "batch", "copies"), path, gather=False)
 
 
 def write_clean_transport(spark: SparkSession, trips: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ even a group of copies holding a large share of all rows is summed in pieces.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,9 @@ DELAY_RANGE = (-60, 1440)
 RULES = ("bad_clock", "bad_date", "bad_delay", "bad_passengers", "bad_type", "null_field")
 # Largest number of distinct files whose parsed names are joined by broadcast.
 MAX_BROADCAST_FILES = 1_000_000
+# Rows that a task groups by trip, and how many of its copies a sample holds of a trip that would fill a task alone.
+TASK_ROWS = 500_000
+SAMPLED_COPIES = 100
 # Columns a valid row must fill (clocks are checked by bad_clock instead).
 REQUIRED_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("DepartureTime", "ArrivalTime")]
 
@@ -87,16 +91,38 @@ def validate(df: DataFrame, source_col: str = "source_file", names: DataFrame |
     return tagged.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0).drop("_file_month")
 
 
+def by_trip(rows: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``group(rows)``, for a ``group`` that treats equal trips together, moving rows only once.
+
+    Rows are dealt in order of date, about :data:`TASK_ROWS` to a task.  Equal trips then share a
+    task, and a task holds the trips of few batches, so that neither grouping nor writing the
+    result by batch moves them again.  Trips with more copies than that are told by a sample and
+    grouped the usual way, which adds up copies before it moves them.
+    """
+    trip = F.xxhash64(*TRIP_COLUMNS)
+    sampled = rows.sample(min(1.0, SAMPLED_COPIES / TASK_ROWS), seed=1).groupBy(trip.alias("trip")).agg(F.count(F.lit(1)).alias("n"))
+    many = [r["trip"] for r in sampled.filter(F.col("n") > SAMPLED_COPIES).collect()]
+    tasks = max(1, -(-rows.count() // TASK_ROWS))
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return group(some.repartitionByRange(tasks, *TRIP_COLUMNS))
+
+    if not many:
+        return dealt(rows)
+    return dealt(rows.filter(~trip.isin(many))).unionByName(group(rows.filter(trip.isin(many))))
+
+
 def dedupe(trips: DataFrame) -> DataFrame:
     """One row per distinct nine-column trip (null matches null), with the smallest batch and the copies.
 
     ``first_source`` is the source file of that smallest batch, for judging the
     trip against the file it is kept under.
     """
-    return trips.groupBy(*TRIP_COLUMNS).agg(
-        F.min(F.struct("batch", "source_file")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    ).select(*TRIP_COLUMNS, F.col("_first.batch").alias("batch"), "copies", F.col("_first.source_file").alias("first_source"))
+    grouped = by_trip(
+        trips.select(*TRIP_COLUMNS, "batch", "source_file"),
+        lambda rows: rows.groupBy(*TRIP_COLUMNS).agg(F.min(F.struct("batch", "source_file")).alias("_first"), F.count(F.lit(1)).alias("copies")),
+    )
+    return grouped.select(*TRIP_COLUMNS, F.col("_first.batch").alias("batch"), "copies", F.col("_first.source_file").alias("first_source"))
 
 
 def duplicate_row_report(records: DataFrame) -> DataFrame:

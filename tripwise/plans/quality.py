@@ -27,7 +27,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct trip across data files, with its smallest batch and number of copies."""
-    return stored(q.dedupe(trips(spark, data_dir)).select(*TRIP_COLUMNS, "batch", "copies"), "dedupe")
+    return stored(q.dedupe(trips(spark, data_dir)).select(*TRIP_COLUMNS, "batch", "copies"), "dedupe", gather=False)
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,7 +231,8 @@ def write_batches(
 
     ``batches`` names batches that ``df`` is meant to hold; one that has earlier rows
     but none in ``df`` becomes empty.  ``gather=False`` saves the shuffle that brings a
-    batch's rows together, for rows as they were read from files of one batch each.
+    batch's rows together, for rows as they were read from files of one batch each, or
+    in order of date.
     ``compression`` is one of the format's own, if its default is not wanted.
 
     Dynamic partition overwrite makes a retried write of the same batches safe:
