@@ -6,10 +6,10 @@ import pytest
 
 from tripwise.jobs.incremental import build_outputs
 from tripwise.operators import quality
-from tripwise.operators.quality import dedupe
+from tripwise.operators.quality import dedupe, duplicate_row_report
 from tripwise.plans import QUERIES
 from tripwise.schema import TRIP_COLUMNS
-from tripwise.sources.tables import trips
+from tripwise.sources.tables import trip_records, trips
 
 # These tables are written by their queries, so what is looked at is the plan that computes them.
 WRITTEN = {
@@ -49,13 +49,16 @@ def test_filter_pushdown_and_column_pruning(spark, sf0001):
 def test_trips_move_once_to_be_grouped(spark, sf0001, monkeypatch):
     monkeypatch.setattr(quality, "TASK_ROWS", 1000)
     assert _plan(dedupe(trips(spark, sf0001))).count("Exchange ") == 1
+    # the second one moves the sums of each file
+    assert _plan(duplicate_row_report(trip_records(spark, sf0001))).count("Exchange ") == 2
 
 
 def test_trip_with_very_many_copies_is_counted_before_it_moves(spark, sf0001, monkeypatch):
     lines = trips(spark, sf0001)
     lines = lines.unionByName(lines.limit(1).crossJoin(spark.range(700)).drop("id")).cache()
-    usual = {tuple(r) for r in dedupe(lines).collect()}
-    assert max(r[10] for r in usual) > 700 and len(usual) == lines.select(*TRIP_COLUMNS).distinct().count()
+    records = lines.drop("batch")
+    usual = [{tuple(r) for r in table.collect()} for table in (dedupe(lines), duplicate_row_report(records))]
+    assert max(r[10] for r in usual[0]) > 700 and len(usual[0]) == lines.select(*TRIP_COLUMNS).distinct().count()
     monkeypatch.setattr(quality, "TASK_ROWS", 200)
     assert "Union" in _plan(dedupe(lines))
-    assert {tuple(r) for r in dedupe(lines).collect()} == usual
+    assert [{tuple(r) for r in table.collect()} for table in (dedupe(lines), duplicate_row_report(records))] == usual

@@ -132,10 +132,13 @@ def duplicate_row_report(records: DataFrame) -> DataFrame:
     is then taken over those counts, so each trip group is at most as large as
     the number of files.
     """
-    per_file = records.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_c"))
     trip = Window.partitionBy(*[F.col(c) for c in TRIP_COLUMNS])
-    files_holding = per_file.withColumn("_files", F.count(F.lit(1)).over(trip))
-    return files_holding.groupBy("source_file").agg(
+
+    def held(rows: DataFrame) -> DataFrame:
+        per_file = rows.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_c"))
+        return per_file.select("source_file", "_c", F.count(F.lit(1)).over(trip).alias("_files"))
+
+    return by_trip(records.select(*TRIP_COLUMNS, "source_file"), held).groupBy("source_file").agg(
         F.sum("_c").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         (F.sum("_c") - F.count(F.lit(1))).alias("repeated_rows"),
