@@ -9,6 +9,7 @@ from tripwise.operators import quality
 from tripwise.operators.quality import dedupe, duplicate_row_report
 from tripwise.plans import QUERIES
 from tripwise.schema import TRIP_COLUMNS
+from tripwise.session import placed
 from tripwise.sources.tables import trip_records, trips
 
 # These tables are written by their queries, so what is looked at is the plan that computes them.
@@ -62,3 +63,12 @@ def test_trip_with_very_many_copies_is_counted_before_it_moves(spark, sf0001, mo
     monkeypatch.setattr(quality, "TASK_ROWS", 200)
     assert "Union" in _plan(dedupe(lines))
     assert [{tuple(r) for r in table.collect()} for table in (dedupe(lines), duplicate_row_report(records))] == usual
+
+
+def test_placed_table_stays_where_it_is_in_joins(spark):
+    rows = spark.range(1000).selectExpr("id % 10 as a", "id % 7 as b", "id")
+    with placed(rows.repartition(16, "a", "b"), "placed", 16, "a", "b") as table:
+        joined = table.join(rows.select("a", "b").distinct().hint("merge"), ["a", "b"])
+        left, right = joined._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[1].split("+- Sort")[:2]
+        assert "Exchange" not in left and joined.count() == 1000
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("tripwise_")]
