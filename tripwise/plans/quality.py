@@ -55,7 +55,7 @@ def monthly_raw_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched trip table over validated, deduplicated trips: the table analysts should query."""
-    return stored(q.clean_transport(trips(spark, data_dir)), "clean")
+    return stored(q.clean_transport(trips(spark, data_dir)), "clean", gather=False)
 
 
 def standardize_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
