@@ -80,11 +80,11 @@ def write_clean_transport(spark: SparkSession, trips: DataFrame, path: str) -> N
 
 
 def _write_whole(spark: SparkSession, table: DataFrame, path: str) -> None:
-    """Writes ``table`` by batch; batches that it no longer holds become empty."""
+    """Writes ``table``, trips in order of date, by batch; batches that it no longer holds become empty."""
     earlier = []
     if path_exists(spark, path):
         earlier = [r[0] for r in read_batches(spark, path, schema=table.schema).select("batch").distinct().collect()]
-    write_batches(table, path, batches=earlier)
+    write_batches(table, path, batches=earlier, gather=False)
 
 
 def account_rows(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
